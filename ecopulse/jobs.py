@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecopulse.plans import acquisition
+from ecopulse.plans import acquisition, activation, visitors
 from ecopulse.sources.tables import Tables
 
 
@@ -28,3 +28,55 @@ def signup_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def signups_by_stakeholder(spark: SparkSession, folder: str) -> DataFrame:
     return acquisition.signups_by_stakeholder(_t(spark, folder))
+
+
+def visitor_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.visitor_conversion(_t(spark, folder))
+
+
+def overall_visitor_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.overall_visitor_conversion(_t(spark, folder))
+
+
+def missed_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.missed_conversions(_t(spark, folder))
+
+
+def browsing_by_visitor_type(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.browsing_by_visitor_type(_t(spark, folder))
+
+
+def visitor_engagement_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.visitor_engagement_histogram(_t(spark, folder))
+
+
+def visitor_signup_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.visitor_signup_lag(_t(spark, folder))
+
+
+def never_acted(spark: SparkSession, folder: str) -> DataFrame:
+    return activation.never_acted(_t(spark, folder))
+
+
+def never_acted_users(spark: SparkSession, folder: str) -> DataFrame:
+    return activation.never_acted_users(_t(spark, folder))
+
+
+def first_action_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return activation.first_action_mix(_t(spark, folder))
+
+
+def first_action_after_signup(spark: SparkSession, folder: str) -> DataFrame:
+    return activation.first_action_after_signup(_t(spark, folder))
+
+
+def time_to_first_action(spark: SparkSession, folder: str) -> DataFrame:
+    return activation.time_to_first_action(_t(spark, folder))
+
+
+def time_to_first_action_after_signup(spark: SparkSession, folder: str) -> DataFrame:
+    return activation.time_to_first_action_after_signup(_t(spark, folder))
+
+
+def activation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return activation.activation_rate(_t(spark, folder))
