@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecopulse.plans import acquisition, activation, visitors
+from ecopulse.plans import acquisition, activation, engagement, visitors
 from ecopulse.sources.tables import Tables
 
 
@@ -80,3 +80,31 @@ def time_to_first_action_after_signup(spark: SparkSession, folder: str) -> DataF
 
 def activation_rate(spark: SparkSession, folder: str) -> DataFrame:
     return activation.activation_rate(_t(spark, folder))
+
+
+def action_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.action_volume(_t(spark, folder))
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.daily_active_users(_t(spark, folder))
+
+
+def repeat_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.repeat_engagement(_t(spark, folder))
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.rolling_active_users(_t(spark, folder))
+
+
+def dau_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.dau_anomalies(_t(spark, folder))
+
+
+def action_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.action_heatmap(_t(spark, folder))
+
+
+def user_lifecycle_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.user_lifecycle_monthly(_t(spark, folder))
