@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecopulse.plans import acquisition, activation, engagement, visitors
+from ecopulse.plans import acquisition, activation, engagement, retention, visitors
 from ecopulse.sources.tables import Tables
 
 
@@ -108,3 +108,19 @@ def action_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_lifecycle_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.user_lifecycle_monthly(_t(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.cohort_retention(_t(spark, folder))
+
+
+def dormant_users(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.dormant_users(_t(spark, folder))
+
+
+def weekly_cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.weekly_cohort_retention_matrix(_t(spark, folder))
+
+
+def signup_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.signup_conversion_funnel(_t(spark, folder))
