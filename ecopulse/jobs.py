@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecopulse.plans import acquisition, activation, engagement, retention, visitors
+from ecopulse.plans import acquisition, activation, content, engagement, retention, visitors
 from ecopulse.sources.tables import Tables
 
 
@@ -124,3 +124,35 @@ def weekly_cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFram
 
 def signup_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return retention.signup_conversion_funnel(_t(spark, folder))
+
+
+def publish_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return content.publish_rate(_t(spark, folder))
+
+
+def entity_ytd(spark: SparkSession, folder: str) -> DataFrame:
+    return content.entity_ytd(_t(spark, folder))
+
+
+def publish_latency_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return content.publish_latency_by_category(_t(spark, folder))
+
+
+def creator_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return content.creator_leaderboard(_t(spark, folder))
+
+
+def stale_drafts(spark: SparkSession, folder: str) -> DataFrame:
+    return content.stale_drafts(_t(spark, folder))
+
+
+def resource_bookmark_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    return content.resource_bookmark_uptake(_t(spark, folder))
+
+
+def top_bookmarked_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return content.top_bookmarked_resources(_t(spark, folder))
+
+
+def bookmark_entity_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return content.bookmark_entity_mix(_t(spark, folder))
