@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecopulse.plans import acquisition, activation, content, engagement, retention, visitors
+from ecopulse.plans import acquisition, activation, content, engagement, retention, search, visitors
 from ecopulse.sources.tables import Tables
 
 
@@ -156,3 +156,39 @@ def top_bookmarked_resources(spark: SparkSession, folder: str) -> DataFrame:
 
 def bookmark_entity_mix(spark: SparkSession, folder: str) -> DataFrame:
     return content.bookmark_entity_mix(_t(spark, folder))
+
+
+def search_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_quality(_t(spark, folder))
+
+
+def top_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return search.top_searches(_t(spark, folder))
+
+
+def zero_result_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return search.zero_result_searches(_t(spark, folder))
+
+
+def always_zero_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return search.always_zero_searches(_t(spark, folder))
+
+
+def repeated_failed_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return search.repeated_failed_searches(_t(spark, folder))
+
+
+def search_term_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_term_weekly_trend(_t(spark, folder))
+
+
+def search_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_recovery(_t(spark, folder))
+
+
+def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_sessions(_t(spark, folder))
+
+
+def related_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return search.related_search_terms(_t(spark, folder))
