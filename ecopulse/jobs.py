@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecopulse.plans import acquisition, activation, content, engagement, retention, search, visitors
+from ecopulse.plans import acquisition, activation, content, engagement, notifications, retention, search, visitors
 from ecopulse.sources.tables import Tables
 
 
@@ -192,3 +192,15 @@ def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     return search.related_search_terms(_t(spark, folder))
+
+
+def notification_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return notifications.notification_reach(_t(spark, folder))
+
+
+def notification_followthrough(spark: SparkSession, folder: str) -> DataFrame:
+    return notifications.notification_followthrough(_t(spark, folder))
+
+
+def notification_load(spark: SparkSession, folder: str) -> DataFrame:
+    return notifications.notification_load(_t(spark, folder))
