@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecopulse.plans import acquisition, activation, content, engagement, notifications, retention, search, visitors
+from ecopulse.plans import (acquisition, activation, content, engagement, health, notifications, retention, search,
+                           visitors)
 from ecopulse.sources.tables import Tables
 
 
@@ -204,3 +205,15 @@ def notification_followthrough(spark: SparkSession, folder: str) -> DataFrame:
 
 def notification_load(spark: SparkSession, folder: str) -> DataFrame:
     return notifications.notification_load(_t(spark, folder))
+
+
+def ecosystem_health_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return health.ecosystem_health_flags(_t(spark, folder))
+
+
+def content_demand_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return health.content_demand_gap(_t(spark, folder))
+
+
+def unmet_content_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return health.unmet_content_demand(_t(spark, folder))
