@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecopulse.plans import (acquisition, activation, content, engagement, health, notifications, retention, search,
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, notifications, retention, search,
                            visitors)
 from ecopulse.sources.tables import Tables
 
@@ -217,3 +217,19 @@ def content_demand_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmet_content_demand(spark: SparkSession, folder: str) -> DataFrame:
     return health.unmet_content_demand(_t(spark, folder))
+
+
+def duplicate_account_emails(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.duplicate_account_emails(_t(spark, folder))
+
+
+def account_deletions_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.account_deletions_monthly(_t(spark, folder))
+
+
+def verification_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.verification_latency(_t(spark, folder))
+
+
+def ecosystem_member_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.ecosystem_member_overlap(_t(spark, folder))
