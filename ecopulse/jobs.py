@@ -233,3 +233,23 @@ def verification_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def ecosystem_member_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.ecosystem_member_overlap(_t(spark, folder))
+
+
+def signups_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return acquisition.signups_rollup(_t(spark, folder))
+
+
+def ecosystem_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return acquisition.ecosystem_monthly_growth(_t(spark, folder))
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.user_sessions(_t(spark, folder))
+
+
+def action_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.action_transitions(_t(spark, folder))
+
+
+def engagement_by_stakeholder(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.engagement_by_stakeholder(_t(spark, folder))

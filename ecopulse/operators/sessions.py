@@ -52,7 +52,8 @@ def gap_sessions(events: DataFrame, key: str, ts: str, gap: timedelta, bucket: t
     started = F.when(F.col("_start"), F.col(ts))
     starts = (rows.groupBy(key, "_b").agg(F.max(started).alias("_ls"))
               .select(key, "_b", F.max("_ls").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_open")))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame includes rows tied on time, so equal-time rows always share a session.
+    running = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.join(starts, [key, "_b"])
     out = rows.withColumn("session_start", F.coalesce(F.max(started).over(running), F.col("_open")))
     return out.drop("_us", "_b", "_carry", "_start", "_open")
@@ -86,3 +87,25 @@ def followed_within(anchors: DataFrame, followers: DataFrame, key: str, anchor_t
     w = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(lo_us, hi_us - 1)
     out = stacked.withColumn(name, F.max("_f").over(w) > 0).where(F.col("_anchor"))
     return out.drop("_us", "_b", "_f", "_anchor")
+
+
+def next_in_sequence(events: DataFrame, key: str, ts: str, tie: str, values: list[str],
+                     bucket: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Add ``next_<value>`` columns: the values of the key's next event by ``(ts, tie)``.
+
+    Within a ``(key, time bucket)`` partition the next row comes from ``lead``;
+    the last row of a bucket takes the first row of the key's next non-empty
+    bucket, found from one aggregate row per bucket.  The key's last event
+    has NULL.
+    """
+    b_us = _us(bucket)
+    rows = events.withColumn("_b", F.floor(_micros(F.col(ts)) / F.lit(b_us)))
+    payload = F.struct(*[F.col(v) for v in values])
+    in_bucket = Window.partitionBy(key, "_b").orderBy(ts, tie)
+    firsts = (rows.groupBy(key, "_b").agg(F.min(F.struct(ts, tie, payload.alias("_p"))).alias("_first"))
+              .select(key, "_b", F.lead(F.col("_first._p")).over(Window.partitionBy(key).orderBy("_b"))
+                      .alias("_carry")))
+    rows = rows.join(firsts, [key, "_b"])
+    nxt = F.coalesce(F.lead(payload).over(in_bucket), F.col("_carry"))
+    out = rows.withColumn("_next", nxt)
+    return out.select(*events.columns, *[F.col(f"_next.{v}").alias(f"next_{v}") for v in values])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecopulse.functions.metrics import flag_sum, pct
-from ecopulse.functions.periods import DEFAULT_PERIOD, Period, in_period, live
+from ecopulse.functions.periods import DEFAULT_PERIOD, Period, between_instants, in_period, live, shift_months
+from ecopulse.operators.calendar import month_sequence, per_row
 from ecopulse.operators.dimensions import cohort, memberships
 from ecopulse.sources.tables import Tables
 
@@ -61,3 +64,60 @@ def signups_by_stakeholder(t: Tables, period: Period = DEFAULT_PERIOD) -> DataFr
             .groupBy(F.col("label").alias("stakeholder_group"))
             .agg(F.count_distinct("user_id").alias("users"))
             .orderBy(F.desc("users"), "stakeholder_group"))
+
+
+def signups_rollup(t: Tables, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Distinct signups by ecosystem name and stakeholder label with subtotals and a grand total.
+
+    Grouping sets (ecosystem, group), (ecosystem) and (group) come from one
+    pass over the cohort's memberships and labels; a user without membership
+    or label counts only where that column is rolled up.  The overall row is
+    a separate global count, so it exists even for an empty cohort.
+    """
+    users = cohort(t, period)
+    names = memberships(t).select("user_id", "ecosystem").distinct()
+    labels = (t["users_stakeholder_groups_profile"]
+              .select("user_id", F.col("label").alias("stakeholder_group")).distinct())
+    rows = users.select("user_id").join(names, "user_id", "left").join(labels, "user_id", "left")
+    sets = rows.groupingSets([["ecosystem", "stakeholder_group"], ["ecosystem"], ["stakeholder_group"]],
+                             "ecosystem", "stakeholder_group").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.grouping("ecosystem").cast("int").alias("ecosystem_rolled"),
+        F.grouping("stakeholder_group").cast("int").alias("group_rolled"))
+    sets = sets.where(((F.col("ecosystem_rolled") == 1) | F.col("ecosystem").isNotNull())
+                      & ((F.col("group_rolled") == 1) | F.col("stakeholder_group").isNotNull()))
+    total = users.agg(F.count(F.lit(1)).alias("users")).select(
+        F.lit(None).cast("string").alias("ecosystem"), F.lit(None).cast("string").alias("stakeholder_group"),
+        F.lit(1).alias("ecosystem_rolled"), F.lit(1).alias("group_rolled"), "users")
+    cols = ["ecosystem", "stakeholder_group", "ecosystem_rolled", "group_rolled", "users"]
+    return (sets.select(*cols).unionByName(total)
+            .orderBy("ecosystem_rolled", "group_rolled", "ecosystem", "stakeholder_group"))
+
+
+def ecosystem_monthly_growth(t: Tables, first_month: str = "2025-01-01", last_month: str = "2026-02-01") -> DataFrame:
+    """Monthly live signups per ecosystem name with month-over-month and year-over-year growth.
+
+    Every name and month has a row (zeros included); counts reach back a
+    year before ``first_month`` for the year-over-year base.
+    """
+    fm, lm = date.fromisoformat(first_month), date.fromisoformat(last_month)
+    base = shift_months(fm, -12)
+    users = t["users"].where(live() & between_instants("created_at", base, shift_months(lm, 1)))
+    per_month = (users.select(F.col("id").alias("user_id"), F.trunc("created_at", "month").alias("month"))
+                 .join(memberships(t), "user_id")
+                 .groupBy("ecosystem", "month").agg(F.count_distinct("user_id").alias("signups")))
+    names = t["ecosystem"].select(F.col("name").alias("ecosystem")).distinct()
+    grid = per_row(names, month_sequence(base, lm), "month")
+    dense = (grid.join(per_month, ["ecosystem", "month"], "left")
+             .withColumn("signups", F.coalesce("signups", F.lit(0)).cast("bigint")))
+    w = Window.partitionBy("ecosystem").orderBy("month")
+    out = (dense.withColumn("prev_month", F.lag("signups", 1).over(w))
+           .withColumn("prev_year", F.lag("signups", 12).over(w))
+           .where(F.col("month") >= F.lit(fm)))
+    return (out.select("ecosystem", "month", "signups", "prev_month", "prev_year",
+                       _growth("prev_month").alias("mom_pct"), _growth("prev_year").alias("yoy_pct"))
+            .orderBy("ecosystem", "month"))
+
+
+def _growth(base_col: str) -> Column:
+    return pct(F.col("signups") - F.col(base_col), base_col, 2)
