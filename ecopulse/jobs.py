@@ -8,10 +8,13 @@ cluster's shared ``spark.checkpoint.dir`` and return the written result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, notifications, retention, search,
-                           visitors)
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, notifications, quality,
+                           retention, search, visitors)
+from ecopulse.session import checkpoint_root
 from ecopulse.sources.tables import Tables
 
 
@@ -19,6 +22,11 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables.from_folder(spark, folder)
 
 
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for this run's tables under the cluster's shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/ecopulse/{job}/{uuid.uuid4().hex}"
+
+
 def signups_by_ecosystem(spark: SparkSession, folder: str) -> DataFrame:
     return acquisition.signups_by_ecosystem(_t(spark, folder))
 
@@ -253,3 +261,12 @@ def action_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def engagement_by_stakeholder(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.engagement_by_stakeholder(_t(spark, folder))
+
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_profile(_t(spark, folder))
+
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the orphan rows of each link under the shared checkpoint folder, then reports."""
+    return quality.referential_integrity_report(_t(spark, folder), quarantine=_run_folder(spark, "quarantine"))
