@@ -11,9 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, notifications, quality,
-                           retention, search, visitors)
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, notifications, profiles,
+                           quality, retention, search, visitors)
 from ecopulse.session import checkpoint_root
 from ecopulse.sources.tables import Tables
 
@@ -22,6 +23,11 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables.from_folder(spark, folder)
 
 
+def _read_daily(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a day-partitioned table back with the writer's column order and types."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def _run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for this run's tables under the cluster's shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/ecopulse/{job}/{uuid.uuid4().hex}"
@@ -270,3 +276,15 @@ def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the orphan rows of each link under the shared checkpoint folder, then reports."""
     return quality.referential_integrity_report(_t(spark, folder), quarantine=_run_folder(spark, "quarantine"))
+
+
+def user_profile_360(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.user_profile_360(_t(spark, folder))
+
+
+def ecosystem_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one partition per day of the period to a new table, then reads it back."""
+    path = _run_folder(spark, "ecosystem_daily_kpis")
+    df = profiles.ecosystem_daily_kpis(_t(spark, folder))
+    profiles.write_daily_partitions(df, path)
+    return _read_daily(spark, path, df.schema)
