@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, notifications, profiles,
-                           quality, retention, search, visitors)
+                           quality, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
 from ecopulse.sources.tables import Tables
 
@@ -288,3 +288,19 @@ def ecosystem_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     df = profiles.ecosystem_daily_kpis(_t(spark, folder))
     profiles.write_daily_partitions(df, path)
     return _read_daily(spark, path, df.schema)
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_daily_active_users(_t(spark, folder))
+
+
+def approx_searchers_per_query(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_searchers_per_query(_t(spark, folder))
+
+
+def approx_top_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_search_terms(_t(spark, folder))
+
+
+def approx_first_action_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_first_action_quantiles(_t(spark, folder))
