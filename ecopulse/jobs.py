@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, notifications, profiles,
                            quality, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
+from ecopulse.sources import curated
 from ecopulse.sources.tables import Tables
 
 
@@ -304,3 +305,29 @@ def approx_top_search_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_first_action_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_first_action_quantiles(_t(spark, folder))
+
+
+def curate_user_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the raw action log into a new day-partitioned table and returns it."""
+    return curated.curate_user_actions(spark, f"{folder}/user_actions.parquet",
+                                       _run_folder(spark, "curated_user_actions"))
+
+
+def curate_search_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the raw search log into a new day-partitioned table (blank queries to quarantine)."""
+    run = _run_folder(spark, "curated_search_log")
+    return curated.curate_search_log(spark, f"{folder}/track_search_results.parquet", f"{run}/log",
+                                     f"{run}/quarantine")
+
+
+def users_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the users snapshot into a new, empty dimension and returns the dimension."""
+    snapshot = curated.read_raw(spark, f"{folder}/users.parquet", "users")
+    return curated.merge_users_dimension(spark, snapshot, _run_folder(spark, "users_dimension"))
+
+
+def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Folds the raw action log into a new curated action table and its daily rollup."""
+    run = _run_folder(spark, "user_daily_activity")
+    return curated.update_daily_activity(spark, f"{folder}/user_actions.parquet", f"{run}/actions",
+                                         f"{run}/rollup")
