@@ -17,9 +17,15 @@ from ecopulse.plans import (accounts, acquisition, activation, content, engageme
                            quality, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
 from ecopulse.sources import curated
+from ecopulse.streaming import actions as stream_actions
+from ecopulse.streaming import events as stream_events
 from ecopulse.sources.tables import Tables
 
 
+ACTIONS_DDL = ("id bigint, user_id bigint, ecosystem_id bigint, action string, created_at timestamp_ntz, "
+               "day date")
+
+
 def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables.from_folder(spark, folder)
 
@@ -331,3 +337,64 @@ def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     run = _run_folder(spark, "user_daily_activity")
     return curated.update_daily_activity(spark, f"{folder}/user_actions.parquet", f"{run}/actions",
                                          f"{run}/rollup")
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    if not curated._exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def stream_deduplicated_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the raw action file into a new day-partitioned table and returns the table."""
+    run = _run_folder(spark, "stream_deduplicated_actions")
+    stream = stream_actions.raw_stream(spark, folder, "user_actions", glob="user_actions.parquet")
+    _await(stream_actions.start_deduplicated_actions(stream, f"{run}/table", f"{run}/checkpoint"))
+    return _read_or_empty(spark, f"{run}/table", ACTIONS_DDL)
+
+
+def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the raw action file into a new daily active user table and returns it."""
+    run = _run_folder(spark, "stream_daily_active_users")
+    stream = stream_actions.raw_stream(spark, folder, "user_actions", glob="user_actions.parquet")
+    query = stream_actions.start_daily_active_users(stream, _t(spark, folder)["ecosystem"], f"{run}/cells",
+                                                    f"{run}/dau", f"{run}/checkpoint")
+    _await(query)
+    return _read_or_empty(spark, f"{run}/dau", "ecosystem_id bigint, day date, dau bigint")
+
+
+def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams raw actions through deduplication into 30-minute-gap sessions and returns the current sessions."""
+    run = _run_folder(spark, "stream_user_sessions")
+    raw = stream_actions.raw_stream(spark, folder, "user_actions", glob="user_actions.parquet")
+    _await(stream_actions.start_deduplicated_actions(raw, f"{run}/actions", f"{run}/checkpoint-actions"))
+    deduped = spark.readStream.schema(StructType.fromDDL(ACTIONS_DDL)).parquet(f"{run}/actions")
+    _await(stream_actions.start_user_sessions(deduped, f"{run}/versions", f"{run}/checkpoint-sessions"))
+    if not curated._exists(spark, f"{run}/versions"):
+        return spark.createDataFrame([], StructType.fromDDL(stream_actions.SESSION_OUTPUT))
+    return stream_actions.current_sessions(spark, f"{run}/versions")
+
+
+def stream_failed_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the raw search file into a new alert table and returns it."""
+    run = _run_folder(spark, "stream_failed_search_alerts")
+    stream = stream_actions.raw_stream(spark, folder, "track_search_results", glob="track_search_results.parquet")
+    _await(stream_events.start_failed_search_alerts(stream, f"{run}/alerts", f"{run}/checkpoint"))
+    return _read_or_empty(spark, f"{run}/alerts",
+                          "query string, hour_start timestamp_ntz, failures bigint, searchers bigint")
+
+
+def stream_notification_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the raw delivery file into a new hourly count table and returns it."""
+    run = _run_folder(spark, "stream_notification_delivery_counts")
+    stream = stream_actions.raw_stream(spark, folder, "notification_user", glob="notification_user.parquet")
+    _await(stream_events.start_notification_delivery_counts(stream, f"{run}/counts", f"{run}/checkpoint"))
+    return _read_or_empty(spark, f"{run}/counts",
+                          "template string, hour_start timestamp_ntz, deliveries bigint, recipients bigint")
