@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, notifications, profiles,
-                           quality, retention, search, sketches, visitors)
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, graph, health, notifications,
+                           profiles, quality, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
 from ecopulse.sources import curated
 from ecopulse.streaming import actions as stream_actions
@@ -398,3 +398,11 @@ def stream_notification_delivery_counts(spark: SparkSession, folder: str) -> Dat
     _await(stream_events.start_notification_delivery_counts(stream, f"{run}/counts", f"{run}/checkpoint"))
     return _read_or_empty(spark, f"{run}/counts",
                           "template string, hour_start timestamp_ntz, deliveries bigint, recipients bigint")
+
+
+def resource_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.resource_influence_rank(_t(spark, folder))
+
+
+def co_bookmark_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.co_bookmark_communities(_t(spark, folder))
