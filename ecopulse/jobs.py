@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ecopulse.plans import (accounts, acquisition, activation, content, engagement, graph, health, notifications,
-                           profiles, quality, retention, search, sketches, visitors)
+                           models, profiles, quality, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
 from ecopulse.sources import curated
 from ecopulse.streaming import actions as stream_actions
@@ -406,3 +406,23 @@ def resource_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_bookmark_communities(spark: SparkSession, folder: str) -> DataFrame:
     return graph.co_bookmark_communities(_t(spark, folder))
+
+
+def activation_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.activation_propensity(_t(spark, folder))
+
+
+def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_risk_scores(_t(spark, folder))
+
+
+def resource_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.resource_recommendations(_t(spark, folder))
+
+
+def search_query_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.search_query_clusters(_t(spark, folder))
+
+
+def signup_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.signup_forecast(_t(spark, folder))
