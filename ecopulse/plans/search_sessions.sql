@@ -11,10 +11,15 @@ WITH s AS (
     SELECT *, sum(st) OVER (PARTITION BY created_by ORDER BY created_at
                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
     FROM g
+), firsts AS (
+    SELECT created_by, burst, ecosystem_id AS eco,
+           row_number() OVER (PARTITION BY created_by, burst
+                              ORDER BY created_at, ecosystem_id IS NULL, ecosystem_id) AS rn
+    FROM n
 ), b AS (
-    SELECT created_by, burst, count(*) AS n, max(created_at) AS last_at,
-           arg_min(ecosystem_id, (created_at, ecosystem_id IS NULL, ecosystem_id)) AS eco
-    FROM n GROUP BY 1, 2
+    SELECT n.created_by, n.burst, count(*) AS n, max(n.created_at) AS last_at, any_value(f.eco) AS eco
+    FROM n JOIN firsts f ON f.created_by = n.created_by AND f.burst = n.burst AND f.rn = 1
+    GROUP BY 1, 2
 ), fb AS (
     SELECT b.*, NOT EXISTS (SELECT 1 FROM n WHERE n.created_by = b.created_by AND n.burst = b.burst
                             AND n.created_at = b.last_at AND (n.results_count IS NULL OR n.results_count <> 0)) AS failed
