@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ecopulse.plans import (accounts, acquisition, activation, content, engagement, graph, health, notifications,
-                           models, profiles, quality, retention, search, sketches, visitors)
+                           models, profiles, quality, report_run, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
 from ecopulse.sources import curated
 from ecopulse.streaming import actions as stream_actions
@@ -426,3 +426,8 @@ def search_query_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def signup_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.signup_forecast(_t(spark, folder))
+
+
+def monthly_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs every period report for January 2026 into a new folder and lists what it wrote."""
+    return report_run.monthly_report_run(_t(spark, folder), _run_folder(spark, "monthly_report_run"))
