@@ -13,14 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ecopulse.plans import (accounts, acquisition, activation, content, engagement, graph, health, notifications,
-                           models, profiles, quality, report_run, retention, search, sketches, visitors)
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, graph, health, models,
+                           notifications, profiles, quality, report_run, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
 from ecopulse.sources import curated
+from ecopulse.sources.tables import Tables
 from ecopulse.streaming import actions as stream_actions
 from ecopulse.streaming import events as stream_events
-from ecopulse.sources.tables import Tables
-
 
 ACTIONS_DDL = ("id bigint, user_id bigint, ecosystem_id bigint, action string, created_at timestamp_ntz, "
                "day date")
@@ -364,8 +363,8 @@ def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the raw action file into a new daily active user table and returns it."""
     run = _run_folder(spark, "stream_daily_active_users")
     stream = stream_actions.raw_stream(spark, folder, "user_actions", glob="user_actions.parquet")
-    query = stream_actions.start_daily_active_users(stream, _t(spark, folder)["ecosystem"], f"{run}/cells",
-                                                    f"{run}/dau", f"{run}/checkpoint")
+    query = stream_actions.start_daily_active_users(stream, _t(spark, folder)["ecosystem"], f"{run}/dau",
+                                                    f"{run}/checkpoint")
     _await(query)
     return _read_or_empty(spark, f"{run}/dau", "ecosystem_id bigint, day date, dau bigint")
 

@@ -91,5 +91,5 @@ def ecosystem_daily_kpis(t: Tables, period: Period = DEFAULT_PERIOD) -> DataFram
 
 def write_daily_partitions(df: DataFrame, path: str, day_col: str = "day") -> None:
     """Write ``df`` partitioned by day, replacing only the day partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(path))

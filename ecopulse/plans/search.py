@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecopulse.functions.metrics import exact_mean, pct
+from ecopulse.functions.metrics import pct
 from ecopulse.functions.periods import DEFAULT_PERIOD, Period, in_period, week_start
 from ecopulse.functions.text import non_blank, search_term
 from ecopulse.operators.calendar import per_row
-from ecopulse.operators.dimensions import ecosystems, live_user_ids, without_deleted_users
+from ecopulse.operators.dimensions import ecosystems, without_deleted_users
 from ecopulse.operators.ranking import top_k
 from ecopulse.operators.sessions import followed_within, gap_sessions
 from ecopulse.sources.tables import Tables

@@ -26,11 +26,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large day into several
+    tasks and merge small days, so a write yields few, evenly sized files per
+    partition instead of one file per task and partition.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def _stage(df: DataFrame, job: str, partition: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/ecopulse/staging/{job}/{uuid.uuid4().hex}"
-    writer = df.write.mode("overwrite")
+    writer = (rebalanced(df, partition) if partition else df).write.mode("overwrite")
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(path)
@@ -60,7 +70,7 @@ def _replace_days(new: DataFrame, table_path: str, job: str) -> None:
         touched = new.select("day").distinct()
         merged = old.join(F.broadcast(touched), "day", "left_semi").select(*new.columns).unionByName(new)
     staged = _stage(merged.dropDuplicates(["id"]), job, "day")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(staged, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_path))
 
 
@@ -91,7 +101,7 @@ def curate_search_log(spark: SparkSession, raw_path: str, table_path: str, quara
     ok = non_blank("query")
     raw.where(~ok).write.mode("overwrite").parquet(quarantine_path)
     good = raw.where(ok).withColumn("q", search_term("query")).withColumn("day", F.to_date("created_at"))
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(good, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_path))
     return read_day_table(spark, table_path, good.schema)
 
@@ -143,6 +153,6 @@ def update_daily_activity(spark: SparkSession, raw_path: str, actions_path: str,
     fresh = curated.join(F.broadcast(touched), "day", "left_semi")
     rollup = daily_activity(fresh)
     staged = _stage(rollup, "user_daily_activity", "day")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(staged, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(rollup_path))
     return read_day_table(spark, rollup_path, rollup.schema)

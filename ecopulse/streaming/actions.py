@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from ecopulse.sources.curated import _exists
 from ecopulse.sources.tables import schema_of
 from ecopulse.streaming.sinks import upsert_partitions, write_batch_partition
 
@@ -50,14 +51,15 @@ def start_deduplicated_actions(stream: DataFrame, table_path: str, checkpoint: s
     return writer.start(table_path)
 
 
-def start_daily_active_users(stream: DataFrame, ecosystem: DataFrame, cells_path: str, dau_path: str,
-                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``(ecosystem_id, day, dau)`` current, late rows updating their own day.
+def start_daily_active_users(stream: DataFrame, ecosystem: DataFrame, dau_path: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
+    """Keep ``(ecosystem_id, day, dau)`` current, late rows updating their own day in place.
 
     The stream emits each ``(ecosystem, day, user)`` cell once (deduplicated
-    in the state store); each micro-batch appends its new cells under its own
-    batch partition and recounts only the days it touched, overwriting those
-    day partitions of the result in place.
+    in the state store), so a day's count only grows by the new cells of a
+    micro-batch.  Each stored row remembers the batch that last changed it;
+    a batch replayed after a failure finds its own id and adds nothing
+    twice.  Only the day partitions a batch touches are rewritten.
     """
     eco = F.broadcast(ecosystem.select(F.col("id").alias("ecosystem_id")))
     cells = (_event_time(stream.where(F.col("user_id").isNotNull())).join(eco, "ecosystem_id", "left_semi")
@@ -68,13 +70,21 @@ def start_daily_active_users(stream: DataFrame, ecosystem: DataFrame, cells_path
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch_partition(batch, cells_path, batch_id, ["day"])
-        touched = batch.select("day").distinct()
-        all_cells = spark.read.parquet(cells_path).select("ecosystem_id", "day", "user_id")
-        counts = (all_cells.join(F.broadcast(touched), "day", "left_semi")
-                  .groupBy("ecosystem_id", "day").agg(F.count(F.lit(1)).alias("dau")))
-        upsert_partitions(counts.select("ecosystem_id", "day", "dau"), dau_path, ["ecosystem_id", "day"], "day",
-                          "stream_dau")
+        new = (batch.groupBy("ecosystem_id", "day").agg(F.count(F.lit(1)).alias("_inc"))
+               .withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        if _exists(spark, dau_path):
+            old = (spark.read.schema(DAU_SCHEMA).parquet(dau_path)
+                   .join(F.broadcast(new.select("day").distinct()), "day", "left_semi")
+                   .select("ecosystem_id", "day", "dau", F.col("_batch").alias("_old_batch")))
+            rows = new.join(old, ["ecosystem_id", "day"], "left")
+            applied = F.coalesce(F.col("_old_batch") == F.col("_batch"), F.lit(False))
+            rows = rows.select("ecosystem_id", "day",
+                               F.when(applied, F.col("dau"))
+                               .otherwise(F.coalesce("dau", F.lit(0)) + F.col("_inc")).cast("bigint").alias("dau"),
+                               "_batch")
+        else:
+            rows = new.select("ecosystem_id", "day", F.col("_inc").cast("bigint").alias("dau"), "_batch")
+        upsert_partitions(rows, dau_path, ["ecosystem_id", "day"], "day", "stream_dau")
 
     writer = (cells.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
@@ -82,6 +92,9 @@ def start_daily_active_users(stream: DataFrame, ecosystem: DataFrame, cells_path
     return writer.start()
 
 
+DAU_SCHEMA = "ecosystem_id bigint, day date, dau bigint, _batch bigint"
+
+
 SESSION_OUTPUT = "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, actions long, ecosystems long"
 SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>, ecos array<array<long>>"
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecopulse.sources.curated import _exists, _stage
+from ecopulse.sources.curated import _exists, _stage, rebalanced
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition: str, job: str) -> None:
@@ -22,6 +22,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition: s
     update-mode aggregation emits), so replaying a batch writes the same rows.
     """
     spark = batch.sparkSession
+    batch = batch.persist()
     merged = batch
     if _exists(spark, path):
         old = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
@@ -31,13 +32,14 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition: s
         same = [old[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys]
         merged = old.join(new_keys, same, "left_anti").unionByName(batch)
     staged = _stage(merged, job, partition)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(staged, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
+    batch.unpersist()
 
 
 def write_batch_partition(batch: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
     """Append ``batch`` under ``_batch=<batch_id>``; a replay overwrites its own partition only."""
-    (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+    (rebalanced(batch.withColumn("_batch", F.lit(batch_id)), *partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "_batch").parquet(path))
 
 
