@@ -96,15 +96,16 @@ DAU_SCHEMA = "ecosystem_id bigint, day date, dau bigint, _batch bigint"
 
 
 SESSION_OUTPUT = "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, actions long, ecosystems long"
-SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>, ecos array<array<long>>"
+SESSION_STATE = "users array<long>, starts array<long>, ends array<long>, counts array<long>, ecos array<array<long>>"
 
 
 def _merge_sessions(gap_us: int):
-    """State function: fold one user's new events into that user's open sessions.
+    """State function: fold a user bucket's new events into the open sessions of its users.
 
-    Open sessions and new events are intervals; sorted by start, an interval
-    joins the chain while its start is at most ``gap`` after the running end
-    (all vectorised pandas).  Distinct ecosystem ids travel as
+    Open sessions and new events are intervals; sorted by user and start, an
+    interval joins the chain while its start is at most ``gap`` after the
+    user's running end (vectorised pandas over all users of the bucket, so
+    one Python call serves many users).  Distinct ecosystem ids travel as
     ``(interval, ecosystem)`` rows.  Sessions touched by new events are
     emitted; sessions ending more than ``gap`` before the watermark are
     final and leave the state.
@@ -118,20 +119,24 @@ def _merge_sessions(gap_us: int):
             return
         new = pd.concat(list(batches), ignore_index=True)
         us = ((pd.to_datetime(new["created_at"]) - epoch) // one_us).astype("int64").to_numpy()
-        iv = pd.DataFrame({"s": us, "e": us, "c": 1, "new": True})
+        iv = pd.DataFrame({"u": new["user_id"].astype("int64").to_numpy(), "s": us, "e": us, "c": 1, "new": True})
         eco = pd.DataFrame({"i": range(len(new)), "eco": new["ecosystem_id"]}).dropna()
         if state.exists:
-            starts, ends, counts, ecos = state.get
+            users, starts, ends, counts, ecos = state.get
             base = len(iv)
-            old = pd.DataFrame({"s": list(starts), "e": list(ends), "c": list(counts), "new": False})
+            old = pd.DataFrame({"u": list(users), "s": list(starts), "e": list(ends), "c": list(counts),
+                                "new": False})
             iv = pd.concat([iv, old], ignore_index=True)
             old_eco = pd.DataFrame({"i": range(base, base + len(old)), "eco": [list(x) for x in ecos]})
             eco = pd.concat([eco, old_eco.explode("eco").dropna()], ignore_index=True)
-        order = iv.sort_values(["s", "e"], kind="mergesort")
-        reach = order["e"].cummax().shift(1)
-        group = ((order["s"] - reach) > gap_us).cumsum()
-        iv["g"] = group.reindex(iv.index)
-        merged = iv.groupby("g").agg(s=("s", "min"), e=("e", "max"), c=("c", "sum"), new=("new", "max"))
+        order = iv.sort_values(["u", "s", "e"], kind="mergesort")
+        reach = order.groupby("u", sort=False)["e"].cummax()
+        prev_reach = reach.shift(1)
+        same_user = order["u"].eq(order["u"].shift(1))
+        starts_group = ~same_user | ((order["s"] - prev_reach) > gap_us)
+        iv["g"] = starts_group.cumsum().reindex(iv.index)
+        merged = iv.groupby("g").agg(u=("u", "first"), s=("s", "min"), e=("e", "max"), c=("c", "sum"),
+                                     new=("new", "max"))
         eco["g"] = iv["g"].to_numpy()[eco["i"].to_numpy(dtype="int64")]
         eco_sets = (eco.drop_duplicates(["g", "eco"]).sort_values("eco")
                     .groupby("g")["eco"].agg(lambda x: [int(v) for v in x]))
@@ -139,14 +144,15 @@ def _merge_sessions(gap_us: int):
         watermark_us = state.getCurrentWatermarkMs() * 1000
         keep = merged[merged["e"] + gap_us >= watermark_us]
         if len(keep):
-            state.update((keep["s"].tolist(), keep["e"].tolist(), keep["c"].tolist(), keep["eco"].tolist()))
+            state.update((keep["u"].tolist(), keep["s"].tolist(), keep["e"].tolist(), keep["c"].tolist(),
+                          keep["eco"].tolist()))
             state.setTimeoutTimestamp(int((keep["e"].max() + gap_us) // 1000) + 1)
         else:
             state.remove()
         out = merged[merged["new"]]
         if len(out):
             yield pd.DataFrame({
-                "user_id": [key[0]] * len(out),
+                "user_id": out["u"].astype("int64").to_numpy(),
                 "session_start": epoch + pd.to_timedelta(out["s"].to_numpy(), unit="us"),
                 "session_end": epoch + pd.to_timedelta(out["e"].to_numpy(), unit="us"),
                 "actions": out["c"].astype("int64").to_numpy(),
@@ -157,19 +163,23 @@ def _merge_sessions(gap_us: int):
 
 
 def start_user_sessions(deduplicated: DataFrame, versions_path: str, checkpoint: str,
-                        gap: timedelta = timedelta(minutes=30), available_now: bool = True) -> StreamingQuery:
+                        gap: timedelta = timedelta(minutes=30), buckets: int = 256,
+                        available_now: bool = True) -> StreamingQuery:
     """Maintain 30-minute-gap sessions from a stream of deduplicated actions.
 
-    Each micro-batch appends the new version of every session it touched
-    under its batch partition; ``current_sessions`` keeps, per user, the
-    versions not covered by a later one, so a late row that merges two
-    emitted sessions leaves only the merged session.
+    State is kept per bucket of users (``buckets`` of them; raise it with the
+    number of active users so each bucket's open sessions stay small).  Each
+    micro-batch appends the new version of every session it touched under its
+    batch partition; ``current_sessions`` keeps, per user, the versions not
+    covered by a later one, so a late row that merges two emitted sessions
+    leaves only the merged session.
     """
     gap_us = int(gap.total_seconds() * 1_000_000)
     events = (_event_time(deduplicated.where(F.col("user_id").isNotNull()))
               .withWatermark("_event_time", LATENESS)
-              .select("user_id", "created_at", "ecosystem_id", "_event_time"))
-    sessions = events.groupBy("user_id").applyInPandasWithState(
+              .withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+              .select("_bucket", "user_id", "created_at", "ecosystem_id", "_event_time"))
+    sessions = events.groupBy("_bucket").applyInPandasWithState(
         _merge_sessions(gap_us), SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
     def append(batch: DataFrame, batch_id: int) -> None:
