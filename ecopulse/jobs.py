@@ -171,6 +171,10 @@ def resource_bookmark_uptake(spark: SparkSession, folder: str) -> DataFrame:
     return content.resource_bookmark_uptake(_t(spark, folder))
 
 
+def resource_lifecycle_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return content.resource_lifecycle_funnel(_t(spark, folder))
+
+
 def top_bookmarked_resources(spark: SparkSession, folder: str) -> DataFrame:
     return content.top_bookmarked_resources(_t(spark, folder))
 
@@ -183,6 +187,10 @@ def search_quality(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_quality(_t(spark, folder))
 
 
+def weekly_search_quality_by_ecosystem(spark: SparkSession, folder: str) -> DataFrame:
+    return search.weekly_search_quality_by_ecosystem(_t(spark, folder))
+
+
 def top_searches(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_searches(_t(spark, folder))
 

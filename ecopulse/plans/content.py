@@ -139,6 +139,36 @@ def resource_bookmark_uptake(t: Tables, period: Period = DEFAULT_PERIOD, days: i
     return out.withColumn("uptake_pct", pct("taken_up", "created", 2)).orderBy("category_id")
 
 
+def resource_lifecycle_funnel(t: Tables, period: Period = Period.of("2025-07-01", "2026-01-31")) -> DataFrame:
+    """Monthly funnel of new live resources per category: created, published, bookmarked soon after.
+
+    For resources created in each month of ``period``: how many were
+    published at all and within 7 days of creation, and how many drew a
+    resource bookmark within 7 and within 30 days of creation (bookmark time
+    in ``[created_at, created_at + N days)``).  Bookmarks are joined once on
+    the resource with both bands as the residual condition and reduced to
+    one row per resource before the grouping.
+    """
+    r = (t["resources"].where(F.col("deleted_at").isNull() & in_period("created_at", period))
+         .select(F.col("id").alias("resource_id"), "created_at", "category_id", "published_at"))
+    marks = (resource_bookmarks(t).where(between_instants("created_at", period.lo, period.hi + timedelta(days=30)))
+             .select(F.col("entity_id").alias("resource_id"), "created_at"))
+    flagged = activity_flags(r, marks, {"bookmarked_7d": (timedelta(0), timedelta(days=7)),
+                                        "bookmarked_30d": (timedelta(0), timedelta(days=30))}, key="resource_id")
+    soon = (F.col("published_at") >= F.col("created_at")) & (
+        F.col("published_at") < F.col("created_at") + F.expr("INTERVAL 7 DAYS"))
+    out = flagged.groupBy(F.trunc("created_at", "month").alias("month"), "category_id").agg(
+        F.count(F.lit(1)).alias("created"),
+        F.count("published_at").alias("published"),
+        F.count_if(soon).alias("published_7d"),
+        F.count_if("bookmarked_7d").alias("bookmarked_7d"),
+        F.count_if("bookmarked_30d").alias("bookmarked_30d"),
+    )
+    return (out.withColumn("publish_pct", pct("published", "created", 2))
+            .withColumn("bookmarked_30d_pct", pct("bookmarked_30d", "created", 2))
+            .orderBy("month", "category_id"))
+
+
 def top_bookmarked_resources(t: Tables, period: Period = DEFAULT_PERIOD, k: int = 10) -> DataFrame:
     """The ``k`` most bookmarked resources of the period in each ecosystem, with distinct bookmarkers.
 

@@ -50,6 +50,41 @@ def search_quality(t: Tables, period: Period = DEFAULT_PERIOD) -> DataFrame:
             .orderBy(F.desc("searches"), "ecosystem"))
 
 
+def weekly_search_quality_by_ecosystem(t: Tables, first_week: date = date(2025, 12, 1),
+                                       last_week: date = date(2026, 3, 2)) -> DataFrame:
+    """Search quality per ecosystem name and Monday-to-Sunday week, to watch zero-result rates over time.
+
+    The same measures as ``search_quality`` (only searches by known deleted
+    users are dropped; a NULL ecosystem row collects NULL and unknown ids)
+    for every week from ``first_week`` to ``last_week`` that has searches,
+    plus the change of the zero-result rate from the ecosystem's previous
+    calendar week (NULL when that week has no searches).  Searches are
+    reduced to one row per ``(week, ecosystem_id, searcher)`` before the user
+    check and the name lookup.
+    """
+    first_week, last_week = week_start(first_week), week_start(last_week)
+    period = Period(first_week, last_week + timedelta(days=6))
+    rc = F.col("results_count")
+    cells = (_searches(t, period)
+             .groupBy(F.date_trunc("week", "created_at").cast("date").alias("week"), "ecosystem_id", "created_by")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(rc).alias("s"), F.count(rc).alias("c"),
+                  F.count_if(rc == 0).alias("z")))
+    cells = without_deleted_users(cells, t, "created_by").join(ecosystems(t), "ecosystem_id", "left")
+    out = cells.groupBy("week", "ecosystem").agg(
+        F.sum("n").alias("searches"),
+        F.count_distinct("created_by").alias("unique_searchers"),
+        F.round(F.try_divide(F.sum("s").cast("decimal(20,0)"), F.sum("c").cast("decimal(20,0)")), 2)
+        .cast("double").alias("avg_results"),
+        F.when(F.sum("c") > 0, F.sum("z")).alias("zero_results"),
+    ).withColumn("zero_result_pct", pct("zero_results", "searches", 2))
+    w = Window.partitionBy("ecosystem").orderBy("week")
+    prev_week = F.lag("week").over(w)
+    prev_pct = F.when(F.date_diff("week", prev_week) == 7, F.lag("zero_result_pct").over(w))
+    out = out.withColumn("zero_result_pct_change",
+                         F.round(F.col("zero_result_pct") - prev_pct, 2))
+    return out.orderBy("week", F.desc("searches"), "ecosystem")
+
+
 def top_searches(t: Tables, period: Period = DEFAULT_PERIOD, limit: int = 100) -> DataFrame:
     """The most searched normalised terms of the period, ties by term."""
     rc = F.col("results_count")
@@ -165,22 +200,31 @@ def related_search_terms(t: Tables, period: Period = DEFAULT_PERIOD, within: tim
                          min_users: int = 3) -> DataFrame:
     """Pairs of normalised terms one user searches within ``within`` of each other, by distinct users.
 
-    Searches are reduced to distinct ``(user, term, instant)`` and paired only
-    inside ``within``-wide time buckets of one user (each search is also
-    offered to the next bucket), so the join is bounded by the searches a
-    user makes in a few minutes, never by all of a user's searches.
+    Time is cut into ``within``-wide buckets.  A pair ``(a, b)`` occurs in one
+    bucket exactly when a's first search there precedes b's last one, and
+    across two adjacent buckets exactly when b's first search in the later
+    one is at most ``within`` after a's last search in the earlier one.  So
+    each user's searches are first reduced to one row per ``(user, term,
+    bucket)`` holding the first and last instant, and only those rows are
+    paired: a user repeating the same terms adds no join rows, and the
+    candidates of a bucket are the distinct term pairs the result needs.
     """
-    b_us = int(within.total_seconds() * 1_000_000)
+    w_us = int(within.total_seconds() * 1_000_000)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    rows = (_terms(t, period).where(F.col("created_by").isNotNull())
-            .select("created_by", "q", F.timestamp_diff("MICROSECOND", epoch, F.col("created_at")).alias("us"))
-            .distinct().withColumn("b", F.floor(F.col("us") / F.lit(b_us))))
-    first = rows.select("created_by", F.col("q").alias("query"), F.col("us").alias("t1"), "b")
-    first = first.unionByName(first.withColumn("b", F.col("b") + 1))
-    second = rows.select("created_by", F.col("q").alias("related_query"), F.col("us").alias("t2"), "b")
+    us = F.timestamp_diff("MICROSECOND", epoch, F.col("created_at"))
+    spans = (_terms(t, period).where(F.col("created_by").isNotNull())
+             .groupBy("created_by", "q", F.floor(us / F.lit(w_us)).alias("b"))
+             .agg(F.min(us).alias("lo"), F.max(us).alias("hi")))
+    first = spans.select("created_by", F.col("q").alias("query"), "b", F.col("lo").alias("a_lo"),
+                         F.col("hi").alias("a_hi"), F.lit(False).alias("_next"))
+    # Each (user, term, bucket) row is also offered to the following bucket.
+    first = first.unionByName(first.withColumn("b", F.col("b") + 1).withColumn("_next", F.lit(True)))
+    second = spans.select("created_by", F.col("q").alias("related_query"), "b", F.col("lo").alias("b_lo"),
+                          F.col("hi").alias("b_hi"))
+    occurs = F.when(F.col("_next"), F.col("b_lo") - F.col("a_hi") <= F.lit(w_us)).otherwise(
+        F.col("a_lo") < F.col("b_hi"))
     pairs = (first.join(second, ["created_by", "b"])
-             .where((F.col("t2") > F.col("t1")) & (F.col("t2") <= F.col("t1") + F.lit(b_us))
-                    & (F.col("query") != F.col("related_query")))
+             .where((F.col("query") != F.col("related_query")) & occurs)
              .select("query", "related_query", "created_by").distinct())
     return (pairs.groupBy("query", "related_query").agg(F.count(F.lit(1)).alias("users"))
             .where(F.col("users") >= min_users).orderBy(F.desc("users"), "query", "related_query"))
