@@ -191,6 +191,10 @@ def weekly_search_quality_by_ecosystem(spark: SparkSession, folder: str) -> Data
     return search.weekly_search_quality_by_ecosystem(_t(spark, folder))
 
 
+def search_to_bookmark_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_to_bookmark_conversion(_t(spark, folder))
+
+
 def top_searches(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_searches(_t(spark, folder))
 

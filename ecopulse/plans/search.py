@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecopulse.functions.metrics import pct
-from ecopulse.functions.periods import DEFAULT_PERIOD, Period, in_period, week_start
+from ecopulse.functions.periods import DEFAULT_PERIOD, Period, between_instants, in_period, week_start
 from ecopulse.functions.text import non_blank, search_term
 from ecopulse.operators.calendar import per_row
 from ecopulse.operators.dimensions import ecosystems, without_deleted_users
 from ecopulse.operators.ranking import top_k
 from ecopulse.operators.sessions import followed_within, gap_sessions
+from ecopulse.plans.content import resource_bookmarks
 from ecopulse.sources.tables import Tables
 
 
@@ -175,6 +176,32 @@ def search_recovery(t: Tables, period: Period = DEFAULT_PERIOD, within: timedelt
     return out.withColumn("recovery_pct", pct("recovered", "failures", 2)).orderBy(F.desc("failures"), "query")
 
 
+def search_to_bookmark_conversion(t: Tables, period: Period = DEFAULT_PERIOD,
+                                  within: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Share of signed-in searches followed by a resource bookmark of the searcher, per ecosystem name.
+
+    A search at t converts when the same user bookmarks a resource at s with
+    ``t <= s < t + within`` (any ecosystem, either spelling of the type).
+    Every search row counts, repeats included; searches without a searcher
+    are left out.  The check is a range-frame window over ``(user, hour)``
+    partitions, so no search is ever paired with a user's bookmarks.
+    """
+    s = (_searches(t, period).where(F.col("created_by").isNotNull())
+         .select("ecosystem_id", "created_by", "created_at", "results_count"))
+    lo, hi = period.widen(after=within)
+    marks = (resource_bookmarks(t).where(F.col("user_id").isNotNull() & between_instants("created_at", lo, hi))
+             .select(F.col("user_id").alias("created_by"), "created_at"))
+    flagged = followed_within(s, marks, "created_by", "created_at", "created_at", timedelta(0), within,
+                              bucket=max(within, timedelta(hours=1)), name="converted")
+    out = flagged.join(ecosystems(t), "ecosystem_id", "left").groupBy("ecosystem").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_distinct("created_by").alias("searchers"),
+        F.count_if("converted").alias("converted"),
+        F.count_if(F.col("converted") & (F.col("results_count") == 0)).alias("converted_after_zero_results"),
+    )
+    return out.withColumn("conversion_pct", pct("converted", "searches", 2)).orderBy(F.desc("searches"), "ecosystem")
+
+
 def search_sessions(t: Tables, period: Period = DEFAULT_PERIOD, gap: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Search bursts (gaps over ``gap`` split them) per burst ecosystem: bursts, searches, failed bursts.
 

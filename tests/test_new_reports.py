@@ -94,3 +94,18 @@ def test_resource_lifecycle_funnel(spark):
     got = [tuple(r) for r in content.resource_lifecycle_funnel(t, Period.of("2025-12-01", "2026-01-31")).collect()]
     assert got == [(date(2025, 12, 1), None, 1, 0, 0, 0, 0, 0.0, 0.0),
                    (date(2026, 1, 1), 5, 2, 2, 1, 1, 2, 100.0, 100.0)]
+
+
+def test_search_to_bookmark_conversion_edges(spark):
+    rows = [(1, 1, "x", 0, ts("2026-01-05 10:00:00")), (1, 2, "x", 3, ts("2026-01-05 10:50:00")),
+            (1, 3, "x", 3, ts("2026-01-05 11:00:00")), (1, None, "x", 0, ts("2026-01-05 10:00:00")),
+            (7, 1, "x", 2, ts("2026-01-31 23:50:00"))]
+    marks = [(1, 1, "resource", 9, ts("2026-01-05 10:00:00")),      # same instant: converts
+             (2, 1, "resources", 9, ts("2026-01-05 11:19:59")),     # crosses the hour: converts
+             (3, 1, "resource", 9, ts("2026-01-05 11:30:00")),      # exactly 30 minutes: does not
+             (None, 1, "resource", 9, ts("2026-01-05 10:01:00")),
+             (1, 1, "event", 9, ts("2026-02-01 00:05:00")),
+             (1, 1, "resource", 9, ts("2026-02-01 00:10:00"))]      # after the period, within the window
+    t = bundle(spark, track_search_results=rows, bookmarks=marks)
+    got = [tuple(r) for r in search.search_to_bookmark_conversion(t, JAN).collect()]
+    assert got == [("A", 3, 3, 2, 1, 66.67), (None, 1, 1, 1, 0, 100.0)]
