@@ -235,6 +235,10 @@ def notification_followthrough(spark: SparkSession, folder: str) -> DataFrame:
     return notifications.notification_followthrough(_t(spark, folder))
 
 
+def template_fatigue(spark: SparkSession, folder: str) -> DataFrame:
+    return notifications.template_fatigue(_t(spark, folder))
+
+
 def notification_load(spark: SparkSession, folder: str) -> DataFrame:
     return notifications.notification_load(_t(spark, folder))
 

@@ -109,3 +109,31 @@ def next_in_sequence(events: DataFrame, key: str, ts: str, tie: str, values: lis
     nxt = F.coalesce(F.lead(payload).over(in_bucket), F.col("_carry"))
     out = rows.withColumn("_next", nxt)
     return out.select(*events.columns, *[F.col(f"_next.{v}").alias(f"next_{v}") for v in values])
+
+
+def preceding_count(anchors: DataFrame, events: DataFrame, key: str, anchor_ts: str, event_ts: str,
+                    span: timedelta, bucket: timedelta, name: str = "preceding") -> DataFrame:
+    """Add ``name``: how many of the key's events lie at ``s`` with ``t - span <= s < t``?
+
+    The mirror of ``followed_within``: anchors and events are stacked and
+    counted with a range frame over microseconds within ``(key, bucket)``
+    partitions; an event is also copied into the next bucket when it lies
+    within ``span`` of that bucket's start, so every anchor sees all the
+    events it counts.  ``bucket`` must be at least ``span``.  Anchor rows keep
+    all their columns; no pair of rows is ever materialised.
+    """
+    b_us, span_us = _us(bucket), _us(span)
+    if span_us > b_us or span_us <= 0:
+        raise ValueError("bucket must cover the span and the span must be positive")
+    a = anchors.withColumn("_us", _micros(F.col(anchor_ts)))
+    a = a.withColumn("_b", F.floor(F.col("_us") / F.lit(b_us))).withColumn("_f", F.lit(0))
+    e = events.select(F.col(key), _micros(F.col(event_ts)).alias("_us"))
+    e = e.withColumn("_b", F.floor(F.col("_us") / F.lit(b_us)))
+    e_next = e.where((F.col("_b") + 1) * F.lit(b_us) - F.col("_us") <= F.lit(span_us)).withColumn("_b", F.col("_b") + 1)
+    e = e.unionByName(e_next).withColumn("_f", F.lit(1))
+    extra = [c for c in a.columns if c not in (key, "_us", "_b", "_f")]
+    e = e.select(key, "_us", "_b", "_f", *[F.lit(None).cast(a.schema[c].dataType).alias(c) for c in extra])
+    stacked = a.withColumn("_anchor", F.lit(True)).unionByName(e.withColumn("_anchor", F.lit(False)))
+    w = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(-span_us, -1)
+    out = stacked.withColumn(name, F.coalesce(F.sum("_f").over(w), F.lit(0)).cast("bigint")).where(F.col("_anchor"))
+    return out.drop("_us", "_b", "_f", "_anchor")

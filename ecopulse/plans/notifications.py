@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ecopulse.functions.metrics import pct, ratio
 from ecopulse.functions.periods import DEFAULT_PERIOD, Period, between_instants, in_period, week_start
 from ecopulse.operators.dimensions import live_user_ids, memberships
-from ecopulse.operators.sessions import followed_within
+from ecopulse.operators.sessions import followed_within, preceding_count
 from ecopulse.sources.tables import Tables
 
 
@@ -58,6 +58,45 @@ def notification_followthrough(t: Tables, period: Period = DEFAULT_PERIOD,
     return out.withColumn("followthrough_pct", pct("followed", "deliveries", 2)).orderBy("template")
 
 
+def template_fatigue(t: Tables, period: Period = DEFAULT_PERIOD, within: timedelta = timedelta(hours=24),
+                     lookback: timedelta = timedelta(days=7), bands: tuple[int, ...] = (1, 3, 6, 11)) -> DataFrame:
+    """Follow-through of deliveries by how many deliveries the recipient got in the ``lookback`` before.
+
+    Deliveries are those of ``notification_followthrough`` (period, known
+    template, live recipient) with the same follow-through rule.  ``load`` is
+    the number of the recipient's deliveries (any template, the unknown
+    included) sent in ``[sent_at - lookback, sent_at)``; rows are grouped by
+    load band, the bands starting at 0 and at each value of ``bands``.  Both
+    checks are range-frame windows over ``(recipient, time bucket)``
+    partitions, so an over-messaged recipient never lands in one task whole.
+    """
+    d = (t["notification_user"].where(in_period("sent_at", period) & F.col("template").isNotNull())
+         .join(live_user_ids(t), "user_id", "left_semi").select("id", "user_id", "template", "sent_at"))
+    lo, hi = period.widen(before=lookback, after=within)
+    earlier = (t["notification_user"].where(F.col("user_id").isNotNull() & between_instants("sent_at", lo, period.hi))
+               .select("user_id", "sent_at"))
+    loaded = preceding_count(d, earlier, "user_id", "sent_at", "sent_at", lookback,
+                             bucket=max(lookback, timedelta(days=7)), name="load")
+    actions = (t["user_actions"].where(between_instants("created_at", period.lo, hi) & F.col("user_id").isNotNull())
+               .select("user_id", "created_at"))
+    flagged = followed_within(loaded, actions, "user_id", "sent_at", "created_at", timedelta(0), within,
+                              bucket=max(within, timedelta(days=1)))
+    starts = (0,) + tuple(bands)
+    band_lo = F.lit(0)
+    for b in bands:
+        band_lo = F.when(F.col("load") >= b, F.lit(b)).otherwise(band_lo)
+    labels = {s: (f"{s}-{e - 1}" if e - 1 > s else f"{s}") for s, e in zip(starts, starts[1:])}
+    labels[starts[-1]] = f"{starts[-1]}+"
+    label = F.create_map(*[x for s, text in labels.items() for x in (F.lit(s), F.lit(text))])[band_lo]
+    out = flagged.groupBy(band_lo.alias("load_from"), label.alias("prior_deliveries")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("user_id").alias("recipients"),
+        F.count_if("followed").alias("followed"),
+    )
+    return (out.withColumn("followthrough_pct", pct("followed", "deliveries", 2)).orderBy("load_from")
+            .drop("load_from"))
+
+
 def notification_load(t: Tables, first_week: date = date(2025, 12, 1), last_week: date = date(2026, 3, 2),
                       heavy: int = 10) -> DataFrame:
     """Weekly deliveries per recipient id: total, recipients, maximum and heavy recipients."""

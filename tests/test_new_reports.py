@@ -109,3 +109,22 @@ def test_search_to_bookmark_conversion_edges(spark):
     t = bundle(spark, track_search_results=rows, bookmarks=marks)
     got = [tuple(r) for r in search.search_to_bookmark_conversion(t, JAN).collect()]
     assert got == [("A", 3, 3, 2, 1, 66.67), (None, 1, 1, 1, 0, 100.0)]
+
+
+def test_preceding_count_matches_brute_force(spark):
+    from ecopulse.operators.sessions import preceding_count
+
+    rng = random.Random(5)
+    week = timedelta(days=7)
+    start = datetime(2026, 1, 1)
+    rows = []
+    for i in range(400):
+        uid = rng.choice([1, 2, 3])
+        at = start + timedelta(days=7 * rng.randint(0, 5)) + timedelta(
+            seconds=rng.choice([-1, 0, 0, 1, 3600, 86400 * 3, 604799, 604800, 604801]))
+        rows.append((i, uid, at))
+    df = spark.createDataFrame(rows, "id bigint, user_id bigint, sent_at timestamp_ntz")
+    got = {r["id"]: r["load"] for r in preceding_count(df, df.select("user_id", "sent_at"), "user_id", "sent_at",
+                                                       "sent_at", week, week, name="load").collect()}
+    want = {i: sum(1 for _, v, s in rows if v == u and at - week <= s < at) for i, u, at in rows}
+    assert got == want
