@@ -10,14 +10,14 @@ from ecopulse.sources.tables import Tables
 
 
 def ecosystems(t: Tables) -> DataFrame:
-    """``(ecosystem_id, ecosystem)`` marked for broadcast.
+    """``(ecosystem_id, ecosystem)``.
 
-    The ecosystem table is a fixed list of communities (a handful of rows
-    that does not grow with the data), so replicating it to every task is
-    always cheaper than shuffling the fact side.
+    No broadcast hint: the planner broadcasts this side only when its
+    measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (the
+    usual case for a list of communities) and shuffles it otherwise, so a
+    dimension that grows can never be replicated to every task unchecked.
     """
-    eco = t["ecosystem"].select(F.col("id").alias("ecosystem_id"), F.col("name").alias("ecosystem"))
-    return F.broadcast(eco)
+    return t["ecosystem"].select(F.col("id").alias("ecosystem_id"), F.col("name").alias("ecosystem"))
 
 
 def memberships(t: Tables, how: str = "inner") -> DataFrame:

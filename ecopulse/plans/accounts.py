@@ -50,7 +50,7 @@ def verification_latency(t: Tables, period: Period = DEFAULT_PERIOD) -> DataFram
     """Median, 90th percentile and mean hours from signup to verification per ecosystem name."""
     c = cohort(t, period, "verified_at").where(F.col("verified_at").isNotNull())
     eco = t["ecosystem"].select(F.col("id").alias("ecosystem_id"), F.col("name").alias("ecosystem"))
-    names = (t["users_ecosystems"].join(F.broadcast(eco), "ecosystem_id")
+    names = (t["users_ecosystems"].join(eco, "ecosystem_id")
              .select("user_id", "ecosystem").distinct())
     secs = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("verified_at"))
     rows = c.join(names, "user_id").withColumn("_us", secs)
@@ -72,7 +72,7 @@ def ecosystem_member_overlap(t: Tables) -> DataFrame:
     the work grows with memberships, never with members squared.
     """
     eco = t["ecosystem"].select(F.col("id").alias("ecosystem_id"), F.col("name").alias("ecosystem"))
-    members = (t["users_ecosystems"].join(F.broadcast(eco), "ecosystem_id")
+    members = (t["users_ecosystems"].join(eco, "ecosystem_id")
                .join(live_user_ids(t), "user_id", "left_semi")
                .select("user_id", "ecosystem").distinct())
     sizes = members.groupBy("ecosystem").agg(F.count(F.lit(1)).alias("members"))

@@ -178,7 +178,7 @@ def top_bookmarked_resources(t: Tables, period: Period = DEFAULT_PERIOD, k: int
     marks = (resource_bookmarks(t).where(in_period("created_at", period))
              .groupBy("ecosystem_id", F.col("entity_id").alias("resource_id"))
              .agg(F.count(F.lit(1)).alias("bookmarks"), F.count_distinct("user_id").alias("bookmarkers")))
-    marks = marks.join(F.broadcast(t["ecosystem"].select(F.col("id").alias("ecosystem_id"))), "ecosystem_id",
+    marks = marks.join(t["ecosystem"].select(F.col("id").alias("ecosystem_id")), "ecosystem_id",
                        "left_semi")
     res = t["resources"].select(F.col("id").alias("resource_id"), "category_name")
     cells = marks.join(res, "resource_id")

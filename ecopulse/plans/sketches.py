@@ -25,7 +25,7 @@ def _distinct_estimate(col: str, lg_k: int = 12):
 
 def approx_daily_active_users(t: Tables, lg_k: int = 12) -> DataFrame:
     """Estimated distinct users per ecosystem id and day over the whole action log."""
-    eco = F.broadcast(t["ecosystem"].select(F.col("id").alias("ecosystem_id")))
+    eco = t["ecosystem"].select(F.col("id").alias("ecosystem_id"))
     a = (t["user_actions"].where(F.col("user_id").isNotNull()).join(eco, "ecosystem_id", "left_semi"))
     return (a.groupBy("ecosystem_id", F.to_date("created_at").alias("day"))
             .agg(_distinct_estimate("user_id", lg_k).cast("bigint").alias("dau_estimate"))

@@ -68,7 +68,7 @@ def _replace_days(new: DataFrame, table_path: str, job: str) -> None:
     if _exists(spark, table_path):
         old = spark.read.schema(new.schema).parquet(table_path).select(*new.columns)
         touched = new.select("day").distinct()
-        merged = old.join(F.broadcast(touched), "day", "left_semi").select(*new.columns).unionByName(new)
+        merged = old.join(touched, "day", "left_semi").select(*new.columns).unionByName(new)
     staged = _stage(merged.dropDuplicates(["id"]), job, "day")
     (rebalanced(staged, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_path))
@@ -150,7 +150,7 @@ def update_daily_activity(spark: SparkSession, raw_path: str, actions_path: str,
     touched = raw.select("day").distinct()
     _replace_days(raw, actions_path, "user_actions")
     curated = spark.read.schema(raw.schema).parquet(actions_path)
-    fresh = curated.join(F.broadcast(touched), "day", "left_semi")
+    fresh = curated.join(touched, "day", "left_semi")
     rollup = daily_activity(fresh)
     staged = _stage(rollup, "user_daily_activity", "day")
     (rebalanced(staged, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

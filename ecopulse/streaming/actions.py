@@ -61,7 +61,7 @@ def start_daily_active_users(stream: DataFrame, ecosystem: DataFrame, dau_path:
     a batch replayed after a failure finds its own id and adds nothing
     twice.  Only the day partitions a batch touches are rewritten.
     """
-    eco = F.broadcast(ecosystem.select(F.col("id").alias("ecosystem_id")))
+    eco = ecosystem.select(F.col("id").alias("ecosystem_id"))
     cells = (_event_time(stream.where(F.col("user_id").isNotNull())).join(eco, "ecosystem_id", "left_semi")
              .withWatermark("_event_time", LATENESS)
              .withColumn("day", F.to_date("created_at"))
@@ -74,7 +74,7 @@ def start_daily_active_users(stream: DataFrame, ecosystem: DataFrame, dau_path:
                .withColumn("_batch", F.lit(batch_id).cast("bigint")))
         if _exists(spark, dau_path):
             old = (spark.read.schema(DAU_SCHEMA).parquet(dau_path)
-                   .join(F.broadcast(new.select("day").distinct()), "day", "left_semi")
+                   .join(new.select("day").distinct(), "day", "left_semi")
                    .select("ecosystem_id", "day", "dau", F.col("_batch").alias("_old_batch")))
             rows = new.join(old, ["ecosystem_id", "day"], "left")
             applied = F.coalesce(F.col("_old_batch") == F.col("_batch"), F.lit(False))

@@ -27,7 +27,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition: s
     if _exists(spark, path):
         old = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
         touched = batch.select(partition).distinct()
-        old = old.join(F.broadcast(touched), partition, "left_semi").select(*batch.columns)
+        old = old.join(touched, partition, "left_semi").select(*batch.columns)
         new_keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
         same = [old[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys]
         merged = old.join(new_keys, same, "left_anti").unionByName(batch)
