@@ -43,6 +43,7 @@ PERIOD_REPORTS: dict[str, Callable[[Tables, Period], DataFrame]] = {
     "publish_rate": content.publish_rate,
     "creator_leaderboard": content.creator_leaderboard,
     "resource_bookmark_uptake": content.resource_bookmark_uptake,
+    "resource_lifecycle_funnel": content.resource_lifecycle_funnel,
     "top_bookmarked_resources": content.top_bookmarked_resources,
     "search_quality": search.search_quality,
     "top_searches": search.top_searches,
@@ -50,10 +51,12 @@ PERIOD_REPORTS: dict[str, Callable[[Tables, Period], DataFrame]] = {
     "always_zero_searches": search.always_zero_searches,
     "repeated_failed_searches": search.repeated_failed_searches,
     "search_recovery": search.search_recovery,
+    "search_to_bookmark_conversion": search.search_to_bookmark_conversion,
     "search_sessions": search.search_sessions,
     "related_search_terms": search.related_search_terms,
     "notification_reach": notifications.notification_reach,
     "notification_followthrough": notifications.notification_followthrough,
+    "template_fatigue": notifications.template_fatigue,
     "ecosystem_health_flags": health.ecosystem_health_flags,
     "content_demand_gap": health.content_demand_gap,
     "unmet_content_demand": health.unmet_content_demand,
