@@ -12,6 +12,8 @@ BATCH_REPORTS = [
     "cohort_retention", "publish_rate", "entity_ytd", "search_quality", "top_searches", "repeated_failed_searches",
     "notification_reach", "ecosystem_health_flags", "content_demand_gap", "unmet_content_demand",
     "user_sessions", "action_transitions", "search_recovery", "notification_followthrough", "user_profile_360",
+    "related_search_terms", "weekly_search_quality_by_ecosystem", "resource_lifecycle_funnel",
+    "search_to_bookmark_conversion", "template_fatigue",
 ]
 
 
