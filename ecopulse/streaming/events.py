@@ -10,11 +10,35 @@ from ecopulse.functions.text import non_blank, search_term
 from ecopulse.streaming.sinks import upsert_partitions
 
 
-def _hourly(stream: DataFrame, ts: str, keys: list[str], who: str, lateness: str) -> DataFrame:
-    """Running totals per key and clock hour: rows and distinct ``who`` (a set bounded by one key-hour)."""
+def _hourly_cells(stream: DataFrame, ts: str, keys: list[str], who: str, lateness: str) -> DataFrame:
+    """Running row counts per key, clock hour and ``who`` (the searcher or recipient).
+
+    Keeping state per ``(key, hour, who)`` rather than one set of ``who`` per
+    ``(key, hour)`` spreads the state of a busy hour (a notification sent to
+    every user) over all state partitions instead of one ever-growing set.
+    """
     timed = stream.withColumn("_event_time", F.col(ts).cast("timestamp")).withWatermark("_event_time", lateness)
-    return (timed.groupBy(*keys, F.window("_event_time", "1 hour").alias("_w"))
-            .agg(F.count(F.lit(1)).alias("_rows"), F.size(F.collect_set(who)).cast("bigint").alias("_who")))
+    return (timed.groupBy(*keys, F.window("_event_time", "1 hour").alias("_w"), F.col(who).alias("_who"))
+            .agg(F.count(F.lit(1)).alias("_rows")))
+
+
+def _hourly_totals(batch: DataFrame, keys: list[str], cells_path: str, job: str) -> DataFrame:
+    """Upsert a batch of ``(key, hour, who)`` counts into the cell table; return the touched hours' totals.
+
+    Totals (``_rows`` summed, ``_who`` = distinct non-NULL who) are recomputed
+    from the stored cells of the touched ``(key, hour)`` pairs only, so a
+    replayed batch gives the same totals.
+    """
+    spark = batch.sparkSession
+    cells = (batch.select(*keys, _hour_start("_w.start").alias("hour_start"), "_who", "_rows")
+             .withColumn("day", F.to_date("hour_start")))
+    upsert_partitions(cells, cells_path, [*keys, "hour_start", "_who"], "day", f"{job}_cells")
+    touched = cells.select(*[F.col(k).alias(f"_t_{k}") for k in [*keys, "hour_start"]], F.col("day").alias("_t_day"))
+    stored = spark.read.schema(cells.schema).parquet(cells_path).select(*cells.columns)
+    match = [stored[k].eqNullSafe(touched[f"_t_{k}"]) for k in [*keys, "hour_start"]]
+    current = stored.join(touched.distinct(), [stored["day"] == touched["_t_day"], *match], "left_semi")
+    return current.groupBy(*keys, "hour_start", "day").agg(F.sum("_rows").cast("bigint").alias("_rows"),
+                                                           F.count("_who").alias("_who"))
 
 
 def _start(df: DataFrame, merge, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -31,34 +55,41 @@ def start_failed_search_alerts(stream: DataFrame, alerts_path: str, checkpoint:
                                lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
     """Alert for each normalised term failing at least ``threshold`` times in one clock hour.
 
-    Totals per (term, hour) are kept in the state store until the watermark
-    passes the hour; each micro-batch upserts the (term, hour) cells that
-    crossed the threshold into the alert table, partitioned by day.
+    Counts per (term, hour, searcher) are kept in the state store until the
+    watermark passes the hour and upserted into ``<alerts_path>_cells``;
+    each micro-batch recomputes the totals of the (term, hour) pairs it
+    touched from those cells and upserts the ones at or over the threshold
+    into the alert table, partitioned by day.
     """
     failed = (stream.where((F.col("results_count") == 0) & non_blank("query"))
               .withColumn("q", search_term("query")))
-    totals = _hourly(failed, "created_at", ["q"], "created_by", lateness)
+    cells = _hourly_cells(failed, "created_at", ["q"], "created_by", lateness)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        alerts = (batch.where(F.col("_rows") >= threshold)
-                  .select(F.col("q").alias("query"), _hour_start("_w.start").alias("hour_start"),
-                          F.col("_rows").alias("failures"), F.col("_who").alias("searchers"))
-                  .withColumn("day", F.to_date("hour_start")))
+        totals = _hourly_totals(batch, ["q"], f"{alerts_path}_cells", "search_alerts")
+        alerts = (totals.where(F.col("_rows") >= threshold)
+                  .select(F.col("q").alias("query"), "hour_start", F.col("_rows").alias("failures"),
+                          F.col("_who").alias("searchers"), "day"))
         upsert_partitions(alerts, alerts_path, ["query", "hour_start"], "day", "search_alerts")
 
-    return _start(totals, merge, checkpoint, available_now)
+    return _start(cells, merge, checkpoint, available_now)
 
 
 def start_notification_delivery_counts(stream: DataFrame, counts_path: str, checkpoint: str,
                                        lateness: str = "1 day", available_now: bool = True) -> StreamingQuery:
-    """Hourly deliveries and distinct recipients per template, upserted in place by day."""
+    """Hourly deliveries and distinct recipients per template, upserted in place by day.
+
+    Counts per (template, hour, recipient) live in the state store and in
+    ``<counts_path>_cells``; each micro-batch recomputes the totals of the
+    hours it touched from those cells.
+    """
     sent = stream.where(F.col("sent_at").isNotNull())
-    totals = _hourly(sent, "sent_at", ["template"], "user_id", lateness)
+    cells = _hourly_cells(sent, "sent_at", ["template"], "user_id", lateness)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select("template", _hour_start("_w.start").alias("hour_start"),
-                             F.col("_rows").alias("deliveries"), F.col("_who").alias("recipients"))
-                .withColumn("day", F.to_date("hour_start")))
+        totals = _hourly_totals(batch, ["template"], f"{counts_path}_cells", "delivery_counts")
+        rows = totals.select("template", "hour_start", F.col("_rows").alias("deliveries"),
+                             F.col("_who").alias("recipients"), "day")
         upsert_partitions(rows, counts_path, ["template", "hour_start"], "day", "delivery_counts")
 
-    return _start(totals, merge, checkpoint, available_now)
+    return _start(cells, merge, checkpoint, available_now)
