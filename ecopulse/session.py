@@ -47,3 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path
+
+
+def use_shared_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``SparkContext`` checkpoints (iterative algorithms, ALS) at ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
