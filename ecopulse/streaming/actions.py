@@ -71,7 +71,11 @@ def start_daily_active_users(stream: DataFrame, ecosystem: DataFrame, dau_path:
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = (batch.groupBy("ecosystem_id", "day").agg(F.count(F.lit(1)).alias("_inc"))
-               .withColumn("_batch", F.lit(batch_id).cast("bigint")))
+               .withColumn("_batch", F.lit(batch_id).cast("bigint"))).persist()
+        # Batches that only advance the watermark bring no cells: leave the table alone.
+        if new.isEmpty():
+            new.unpersist()
+            return
         if _exists(spark, dau_path):
             old = (spark.read.schema(DAU_SCHEMA).parquet(dau_path)
                    .join(new.select("day").distinct(), "day", "left_semi")
@@ -85,6 +89,7 @@ def start_daily_active_users(stream: DataFrame, ecosystem: DataFrame, dau_path:
         else:
             rows = new.select("ecosystem_id", "day", F.col("_inc").cast("bigint").alias("dau"), "_batch")
         upsert_partitions(rows, dau_path, ["ecosystem_id", "day"], "day", "stream_dau")
+        new.unpersist()
 
     writer = (cells.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))

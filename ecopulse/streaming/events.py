@@ -22,21 +22,29 @@ def _hourly_cells(stream: DataFrame, ts: str, keys: list[str], who: str, latenes
             .agg(F.count(F.lit(1)).alias("_rows")))
 
 
-def _hourly_totals(batch: DataFrame, keys: list[str], cells_path: str, job: str) -> DataFrame:
+def _hourly_totals(batch: DataFrame, keys: list[str], cells_path: str, job: str) -> DataFrame | None:
     """Upsert a batch of ``(key, hour, who)`` counts into the cell table; return the touched hours' totals.
 
     Totals (``_rows`` summed, ``_who`` = distinct non-NULL who) are recomputed
     from the stored cells of the touched ``(key, hour)`` pairs only, so a
-    replayed batch gives the same totals.
+    replayed batch gives the same totals.  Returns None for a batch without
+    rows.
     """
     spark = batch.sparkSession
     cells = (batch.select(*keys, _hour_start("_w.start").alias("hour_start"), "_who", "_rows")
-             .withColumn("day", F.to_date("hour_start")))
+             .withColumn("day", F.to_date("hour_start"))).persist()
+    touched = (cells.select(*[F.col(k).alias(f"_t_{k}") for k in [*keys, "hour_start"]], F.col("day").alias("_t_day"))
+               .distinct().persist())
+    if touched.isEmpty():
+        # A batch that only advanced the watermark: nothing to write.
+        touched.unpersist()
+        cells.unpersist()
+        return None
     upsert_partitions(cells, cells_path, [*keys, "hour_start", "_who"], "day", f"{job}_cells")
-    touched = cells.select(*[F.col(k).alias(f"_t_{k}") for k in [*keys, "hour_start"]], F.col("day").alias("_t_day"))
+    cells.unpersist()
     stored = spark.read.schema(cells.schema).parquet(cells_path).select(*cells.columns)
     match = [stored[k].eqNullSafe(touched[f"_t_{k}"]) for k in [*keys, "hour_start"]]
-    current = stored.join(touched.distinct(), [stored["day"] == touched["_t_day"], *match], "left_semi")
+    current = stored.join(touched, [stored["day"] == touched["_t_day"], *match], "left_semi")
     return current.groupBy(*keys, "hour_start", "day").agg(F.sum("_rows").cast("bigint").alias("_rows"),
                                                            F.count("_who").alias("_who"))
 
@@ -67,6 +75,8 @@ def start_failed_search_alerts(stream: DataFrame, alerts_path: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         totals = _hourly_totals(batch, ["q"], f"{alerts_path}_cells", "search_alerts")
+        if totals is None:
+            return
         alerts = (totals.where(F.col("_rows") >= threshold)
                   .select(F.col("q").alias("query"), "hour_start", F.col("_rows").alias("failures"),
                           F.col("_who").alias("searchers"), "day"))
@@ -88,6 +98,8 @@ def start_notification_delivery_counts(stream: DataFrame, counts_path: str, chec
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         totals = _hourly_totals(batch, ["template"], f"{counts_path}_cells", "delivery_counts")
+        if totals is None:
+            return
         rows = totals.select("template", "hour_start", F.col("_rows").alias("deliveries"),
                              F.col("_who").alias("recipients"), "day")
         upsert_partitions(rows, counts_path, ["template", "hour_start"], "day", "delivery_counts")
