@@ -22,13 +22,15 @@ def _hourly_cells(stream: DataFrame, ts: str, keys: list[str], who: str, latenes
             .agg(F.count(F.lit(1)).alias("_rows")))
 
 
-def _hourly_totals(batch: DataFrame, keys: list[str], cells_path: str, job: str) -> DataFrame | None:
+def _hourly_totals(batch: DataFrame, keys: list[str], cells_path: str,
+                   job: str) -> tuple[DataFrame, DataFrame] | None:
     """Upsert a batch of ``(key, hour, who)`` counts into the cell table; return the touched hours' totals.
 
     Totals (``_rows`` summed, ``_who`` = distinct non-NULL who) are recomputed
     from the stored cells of the touched ``(key, hour)`` pairs only, so a
-    replayed batch gives the same totals.  Returns None for a batch without
-    rows.
+    replayed batch gives the same totals.  Returns the totals and the cached
+    touched pairs (to unpersist once the totals are written), or None for a
+    batch without rows.
     """
     spark = batch.sparkSession
     cells = (batch.select(*keys, _hour_start("_w.start").alias("hour_start"), "_who", "_rows")
@@ -45,8 +47,9 @@ def _hourly_totals(batch: DataFrame, keys: list[str], cells_path: str, job: str)
     stored = spark.read.schema(cells.schema).parquet(cells_path).select(*cells.columns)
     match = [stored[k].eqNullSafe(touched[f"_t_{k}"]) for k in [*keys, "hour_start"]]
     current = stored.join(touched, [stored["day"] == touched["_t_day"], *match], "left_semi")
-    return current.groupBy(*keys, "hour_start", "day").agg(F.sum("_rows").cast("bigint").alias("_rows"),
-                                                           F.count("_who").alias("_who"))
+    totals = current.groupBy(*keys, "hour_start", "day").agg(F.sum("_rows").cast("bigint").alias("_rows"),
+                                                             F.count("_who").alias("_who"))
+    return totals, touched
 
 
 def _start(df: DataFrame, merge, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -74,13 +77,15 @@ def start_failed_search_alerts(stream: DataFrame, alerts_path: str, checkpoint:
     cells = _hourly_cells(failed, "created_at", ["q"], "created_by", lateness)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        totals = _hourly_totals(batch, ["q"], f"{alerts_path}_cells", "search_alerts")
-        if totals is None:
+        found = _hourly_totals(batch, ["q"], f"{alerts_path}_cells", "search_alerts")
+        if found is None:
             return
+        totals, touched = found
         alerts = (totals.where(F.col("_rows") >= threshold)
                   .select(F.col("q").alias("query"), "hour_start", F.col("_rows").alias("failures"),
                           F.col("_who").alias("searchers"), "day"))
         upsert_partitions(alerts, alerts_path, ["query", "hour_start"], "day", "search_alerts")
+        touched.unpersist()
 
     return _start(cells, merge, checkpoint, available_now)
 
@@ -97,11 +102,13 @@ def start_notification_delivery_counts(stream: DataFrame, counts_path: str, chec
     cells = _hourly_cells(sent, "sent_at", ["template"], "user_id", lateness)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        totals = _hourly_totals(batch, ["template"], f"{counts_path}_cells", "delivery_counts")
-        if totals is None:
+        found = _hourly_totals(batch, ["template"], f"{counts_path}_cells", "delivery_counts")
+        if found is None:
             return
+        totals, touched = found
         rows = totals.select("template", "hour_start", F.col("_rows").alias("deliveries"),
                              F.col("_who").alias("recipients"), "day")
         upsert_partitions(rows, counts_path, ["template", "hour_start"], "day", "delivery_counts")
+        touched.unpersist()
 
     return _start(cells, merge, checkpoint, available_now)
