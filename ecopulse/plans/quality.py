@@ -22,9 +22,10 @@ ECOSYSTEM_LINKS = [("users_ecosystems", "ecosystem_id"), ("user_actions", "ecosy
 
 
 def _profile_table(df: DataFrame, table: str) -> DataFrame:
-    """One row per column of ``table`` from a single aggregate pass plus a whole-row distinct count."""
+    """One row per column of ``table`` from a single aggregate pass, the whole-row distinct count included."""
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    # A struct of all columns is never NULL, so its distinct count is the number of distinct rows.
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.struct(*cols)).alias("_distinct_rows")]
     for i, c in enumerate(cols):
         aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.count_distinct(F.col(c)).alias(f"_d{i}")]
     stats = df.agg(*aggs)
@@ -32,10 +33,8 @@ def _profile_table(df: DataFrame, table: str) -> DataFrame:
     if first in NOT_NULL.get(table, ()):
         stats = stats.withColumn("_n0", F.when(F.col("_n0") == 0, F.col("_n0")).otherwise(
             F.raise_error(F.lit(f"{table}.{first} is declared non-null but holds NULL"))))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    both = stats.join(distinct_rows)
     parts = ", ".join(f"'{c}', _n{i}, _d{i}, {i}" for i, c in enumerate(cols))
-    stacked = both.selectExpr("_rows", "_distinct_rows",
+    stacked = stats.selectExpr("_rows", "_distinct_rows",
                               f"stack({len(cols)}, {parts}) as (column_name, null_values, distinct_values, _pos)")
     return stacked.select(
         F.lit(table).alias("table_name"), "column_name", F.col("_rows").alias("rows"),
