@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def discrete_percentiles(df: DataFrame, group: list[str], value: str, percents: dict[str, int],
-                         bins: int = 4096, max_values: int = 1_000_000, max_rounds: int = 8) -> DataFrame:
+                         bins: int = 4096, max_values: int | None = 1_000_000, max_rounds: int = 8) -> DataFrame:
     """For each group and ``name -> p``, the smallest value ``h`` with at least p% of values <= h.
 
     NULL values are ignored and the comparison ``100 * cumulative >= p * n``
@@ -19,7 +19,10 @@ def discrete_percentiles(df: DataFrame, group: list[str], value: str, percents:
     wanted rank, and the next round looks only inside that bin.  Rounds stop
     once no candidate range holds more than ``max_values`` distinct values,
     so the final ordered pass never puts a large group's whole value domain
-    into one task.  Returns ``group`` columns plus one column per name.
+    into one task.  ``max_values=None`` skips the rounds (and the pass that
+    counts distinct values) for values from a small fixed domain, such as
+    whole days between two dates.  Returns ``group`` columns plus one column
+    per name.
     """
     counts = (df.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c")))
@@ -41,7 +44,7 @@ def discrete_percentiles(df: DataFrame, group: list[str], value: str, percents:
         return (counts.join(t, on).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
                 .select(*group, "_name", "_p", "_n", "_lo", "_hi", "_below", "_v", "_c"))
 
-    for _ in range(max_rounds):
+    for _ in range(max_rounds if max_values is not None else 0):
         biggest = targets.agg(F.max("_d")).first()[0]
         if biggest is None or biggest <= max_values:
             break

@@ -42,7 +42,8 @@ def account_deletions_monthly(t: Tables) -> DataFrame:
         F.count("verified_at").alias("verified"),
         F.count("_acted").alias("ever_acted"),
     )
-    med = discrete_percentiles(rows, ["month"], "lifetime_days", {"p50_lifetime_days": 50})
+    med = discrete_percentiles(rows, ["month"], "lifetime_days", {"p50_lifetime_days": 50},
+                               max_values=None)
     return stats.join(med, "month", "left").orderBy("month")
 
 

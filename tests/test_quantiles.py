@@ -28,7 +28,7 @@ def _brute(rows):
     return out
 
 
-@pytest.mark.parametrize("max_values", [1_000_000, 5, 1])
+@pytest.mark.parametrize("max_values", [None, 1_000_000, 5, 1])
 @pytest.mark.parametrize("kind", ["bigint", "double"])
 def test_matches_sorting(spark, max_values, kind):
     rng = random.Random(3)
