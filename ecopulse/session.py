@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every report relies on: zone-less timestamps read back unchanged,
@@ -39,13 +41,18 @@ def build_session(master: str | None = None, app_name: str = "ecopulse",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing lineage-cutting tables to a folder that
-    only one machine can see would break when an executor is lost.
+    A local session that names none gets a temporary folder of its own.  On a
+    cluster a missing setting is an error: tables written to a folder that only
+    one machine can see would break when an executor is lost.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
-    if not path:
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    path = tempfile.mkdtemp(prefix="ecopulse-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
