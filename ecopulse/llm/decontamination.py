@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ class Benchmark:
         out, seen = Benchmark([], []), set()
         places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for item_id, text in sorted((i, t) for i, t in items if i is not None and t):
-            for _, data, offsets in text_blocks(pa.array([text])):
+            for _, data, offsets in text_blocks(pc.utf8_lower(pa.array([text]))):
                 words = split_words(data, offsets, LETTERS)
                 if len(words.hash) < LEAST_WORDS or words.hash.tobytes() in seen:
                     continue
@@ -137,7 +138,7 @@ class Benchmark:
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Row, words and seeds of each text with words."""
-    for first, data, offsets in text_blocks(column):
+    for first, data, offsets in text_blocks(pc.utf8_lower(column)):
         words = split_words(data, offsets, LETTERS)
         bounds = words.bounds()
         h, begins = shingles(words, SEED_WORDS)
