@@ -31,6 +31,8 @@ MOST_MATCHES = 4
 # Comparing two sets costs about as much as reading this many postings.
 COMPARE_COST = 20
 MARKS = 1 << 21
+# Rows whose sets a task holds at a time.
+SLICE_ROWS = 1000
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -42,6 +44,12 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
             yield first + row, own[np.concatenate(([True], own[1:] != own[:-1]))] if b > a else own
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _cell(h: np.ndarray) -> np.ndarray:
     return (h & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
 
@@ -81,7 +89,7 @@ def text_prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     usual = int(np.median(cells))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             size, name, matches, offered = [], [], [], []
             for _, own in shingle_sets(batch.column("text"), words):
                 k, first = prefix(own, cells, usual, percent) if len(own) else (0, own)
@@ -119,7 +127,7 @@ def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     marks = partition_sums(asked.select("doc_id"), mark, (MARKS,), np.uint8) > 0
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             text = batch.column("text").filter(pa.array(marks[mark_of(batch.column("doc_id"))]))
             sets = [own for _, own in shingle_sets(text, words) if len(own)]
             yield pa.RecordBatch.from_arrays([pa.array([_name(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
