@@ -14,6 +14,7 @@ components meet.  The result is that of comparing all pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ MOST_MATCHES = 4
 # Comparing two sets costs about as much as reading this many postings.
 COMPARE_COST = 20
 MARKS = 1 << 21
+# Ratio of the largest to the smallest size in a band.
+SIZE_BAND = 1.025
 # Rows whose sets a task holds at a time.
 SLICE_ROWS = 1000
 
@@ -105,9 +108,10 @@ def text_prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
         rows, "doc_id bigint, digest bigint, n_shingles bigint, node bigint, matches int, prefix array<bigint>")
 
 
-def _fits(size: str, ahead: str, other: str, percent: int) -> Column:
-    """Whether a set can still overlap enough with one of size ``other``, when its first ``ahead`` shingles are in no other prefix."""
-    return (F.col(size) - F.col(ahead)) * (100 + percent) >= percent * (F.col(size) + F.col(other))
+def _within(size: Column, other: Column, place: Column, matches: Column, percent: int) -> Column:
+    """Whether the shingle at ``place`` is among those that must hold ``matches`` common ones, for a partner of size ``other``."""
+    overlap = F.ceil(percent * (size + other) / (100 + percent) - 1e-9)
+    return place < size - overlap + matches
 
 
 def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -185,42 +189,59 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes that connect all that are similar."""
-    postings = classes.select("node", F.posexplode("prefix").alias("place", "token"))
+    postings = classes.select("node", "size", "matches", F.posexplode("prefix").alias("place", "token"))
     tokens = postings.groupBy("token").count().where("count > 1").select("token")
-    shared = stored(postings.join(tokens, "token"), "shared-tokens")
-    nodes = stored(classes.drop("prefix").join(shared.groupBy("node").agg(F.min("place").alias("ahead")), "node"), "nodes")
-    members = stored(shared.select("token", "node").join(nodes.select("node", "size", "matches", "ahead"), "node"), "members")
+    members = stored(postings.join(tokens, "token"), "members")
 
-    # the text with the fewest shingles of its own is most like all others that share the token
-    pivots = stored(members.groupBy("token").agg(F.min(F.struct((F.col("ahead") / F.col("size")).alias("odd"), "node", "size", "matches", "ahead")).alias("p"))
-                    .select("token", *[F.col(f"p.{c}").alias(f"p_{c}") for c in ("node", "size", "matches", "ahead")]), "pivots")
+    # the text with the fewest rare shingles of its own is most like all others that share the token
+    pivots = stored(members.groupBy("token").agg(F.min(F.struct((F.col("place") / F.col("size")).alias("odd"), "node", "size", "matches", "place")).alias("p"))
+                    .select("token", *[F.col(f"p.{c}").alias(f"p_{c}") for c in ("node", "size", "matches", "place")]), "pivots")
     near = stored(_candidates(members.join(pivots, "token").where("node != p_node"), percent), "pivot-pairs")
-    links = stored(_compared(near, nodes, docs, words, percent), "pivot-links")
+    links = stored(_compared(near, classes, docs, words, percent), "pivot-links")
 
     component = stored(connected_components(links), "pivot-components")
     placed = stored(members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
-    # a text whose own shingles leave no room for a partner of any size at a token stays out of it
-    smallest = placed.groupBy("token").agg(F.min("size").alias("least"))
-    placed = stored(placed.join(smallest, "token").where(_fits("size", "ahead", "least", percent)), "open")
-    parts = stored(placed.groupBy("token", "component").agg(F.lit(1).alias("one")).drop("one"), "parts")
-    other = parts.select("token", F.col("component").alias("p_component"))
-    across = parts.join(other, "token").where("component < p_component")
-    rest = across.join(placed, ["token", "component"]).join(
-        placed.select("token", *[F.col(c).alias(f"p_{c}") for c in ("node", "size", "matches", "ahead", "component")]), ["token", "p_component"])
-    rest = stored(_candidates(rest, percent).join(near, ["a", "b"], "left_anti"), "further-pairs")
+    rest = stored(_candidates(_across_components(placed, percent), percent).join(near, ["a", "b"], "left_anti"), "further-pairs")
     if rest.isEmpty():
         return links
-    return links.unionByName(_compared(rest, nodes, docs, words, percent))
+    return links.unionByName(_compared(rest, classes, docs, words, percent))
+
+
+def _across_components(placed: DataFrame, percent: int) -> DataFrame:
+    """Texts of different components that meet at a token, the smaller in the p_ columns.
+
+    The nearer two sizes are, the fewer shingles need to be searched, about half
+    as many for equal sizes.  So the larger text offers each shingle only to
+    those bands of sizes that call for it.  Components meet first, so members of
+    one component never do.
+    """
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size.cast("double")) / math.log(SIZE_BAND) + 1e-9)
+
+    size, place, matches = F.col("size"), F.col("place"), F.col("matches")
+    small = placed.where(_within(size, size, place, matches, percent)).withColumn("band", band(size)).select(
+        "token", "band", *[F.col(c).alias(f"p_{c}") for c in ("component", "node", "size", "matches", "place")])
+    least = F.ceil(size * percent / 100 - 1e-9)
+    large = placed.withColumn("band", F.explode(F.sequence(band(least), band(size)))).where(
+        _within(size, F.greatest(F.floor(F.pow(F.lit(SIZE_BAND), F.col("band"))), least), place, matches, percent))
+    met = (
+        large.select("token", "band", "component").distinct()
+        .join(small.select("token", "band", "p_component").distinct(), ["token", "band"]).where("component != p_component")
+    )
+    return met.join(small, ["token", "band", "p_component"]).join(large, ["token", "band", "component"]).where(
+        F.struct("p_size", "p_node") < F.struct("size", "node"))
 
 
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of texts that met at enough tokens, given one row per pair and token."""
-    similar = (F.least("size", "p_size") * 100 >= F.greatest("size", "p_size") * percent)
+    size, other, asked = F.col("size"), F.col("p_size"), F.least("matches", "p_matches")
+    after = F.least(size - F.max("place"), other - F.max("p_place")) - 1  # shingles behind the last common one
     return (
-        met.where(similar & _fits("size", "ahead", "p_size", percent) & _fits("p_size", "p_ahead", "size", percent))
-        .groupBy(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b"))
-        .agg(F.count("*").alias("met"), F.min(F.least("matches", "p_matches")).alias("asked"))
-        .where("met >= asked").select("a", "b")
+        met.where((F.least(size, other) * 100 >= F.greatest(size, other) * percent)
+                  & _within(size, other, F.col("place"), asked, percent) & _within(other, size, F.col("p_place"), asked, percent))
+        .groupBy("node", "p_node", "size", "p_size").agg(F.count("*").alias("met"), F.min(asked).alias("asked"), after.alias("after"))
+        .where((F.col("met") >= F.col("asked")) & ((F.col("met") + F.col("after")) * (100 + percent) >= percent * (size + other)))
+        .select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b"))
     )
 
 
