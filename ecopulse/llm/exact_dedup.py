@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecopulse.llm.storage import stored
-from ecopulse.llm.words import BASE, NOT_BLANK, _powers, text_blocks
+from ecopulse.llm.words import BASE, NOT_BLANK, powers_for, text_blocks
 
 WINDOW = 16
 CHUNK_BYTES = 2048
@@ -42,7 +42,7 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     """Places after which the last ``WINDOW`` bytes have a hash with ``log2(CHUNK_BYTES)`` leading zeros."""
     if len(data) <= WINDOW:
         return np.zeros(0, np.int64)
-    power, inverse = _powers(1 << max(12, int(len(data)).bit_length()))
+    power, inverse = powers_for(data)
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)])))
     h = (total[WINDOW:] - total[:-WINDOW]) * inverse[: len(total) - WINDOW] * np.uint64(BASE)
     return np.flatnonzero(h < np.uint64(2**64 // CHUNK_BYTES)) + WINDOW

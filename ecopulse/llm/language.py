@@ -24,7 +24,6 @@ from ecopulse.llm.words import text_blocks
 BUCKETS = 1 << 15
 DIMENSIONS = 8
 SAMPLE_PER_LANGUAGE = 800
-BLOCK = 1 << 20
 UNKNOWN = "und"
 # All that is no letter, seen as bytes, separates words alike.
 LETTER = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)], np.uint32)
@@ -60,7 +59,7 @@ class LanguageModel:
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of the likeliest language of each text, and its probability."""
         means = np.zeros((len(column), DIMENSIONS), np.float32)
-        for first, data, offsets in text_blocks(pc.utf8_lower(column), BLOCK):
+        for first, data, offsets in text_blocks(pc.utf8_lower(column)):
             full = np.flatnonzero(np.diff(offsets))
             if len(full):
                 buckets, begins = subwords(data, offsets)
@@ -118,7 +117,7 @@ def training_sample(docs: DataFrame, per_language: int) -> list[tuple[str, np.nd
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = []
-            for first, data, offsets in text_blocks(pc.utf8_lower(batch.column("text")), BLOCK):
+            for first, data, offsets in text_blocks(pc.utf8_lower(batch.column("text"))):
                 buckets, begins = subwords(data, offsets)
                 for a, b in zip(begins[:-1], begins[1:], strict=True):
                     count = np.bincount(buckets[a:b], minlength=BUCKETS)

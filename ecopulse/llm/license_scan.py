@@ -42,6 +42,10 @@ CONTAINMENT = 0.9
 BLOCK_WORDS = 128
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), SEPARATORS)
+
+
 def notice_words(text: str) -> list[str]:
     return sorted(set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())))
 
@@ -62,7 +66,7 @@ def notice_matches(text: Column, frequencies: dict[str, int], notices=NOTICES, c
     rare_first = [(label, sorted(notice_words(notice), key=lambda w: (frequencies.get(w, 0), w))) for label, notice in notices]
     prefixes = [words[: len(words) - needed(len(words), containment) + 1] for _, words in rare_first]
     every_prefix = F.array(*[F.lit(w) for w in sorted({w for p in prefixes for w in p})])
-    words = F.split(F.lower(text), SEPARATORS)
+    words = _words(text)
     half = BLOCK_WORDS // 2
 
     def best(blocks: Column, words: list[str], prefix: list[str]) -> Column:
@@ -89,12 +93,11 @@ def _spaces(text: Column) -> Column:
 
 def phrase_places(text: Column) -> Column:
     """Array of (label, places, first, last) for the phrases that ``text`` holds, counting words from 0."""
-    gap = SEPARATORS
-    hint = "(?i)" + "|".join(gap.join(p.split()) for p in PHRASES)
+    longest = F.array(*[F.lit(w) for w in sorted({max(p.split(), key=len) for p in PHRASES})])
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     # " w0 w1 ... ": the number of spaces ahead of a match is the number of its first word
     line = F.concat(F.lit(" "), F.regexp_replace(F.regexp_replace(
-        F.translate(text, upper, upper.lower()), gap, " "), "^ | $", ""), F.lit(" "))
+        F.translate(text, upper, upper.lower()), SEPARATORS, " "), "^ | $", ""), F.lit(" "))
 
     def places(phrase: str) -> Column:
         pieces = F.split(line, f" {phrase}(?= )", -1)
@@ -104,13 +107,13 @@ def phrase_places(text: Column) -> Column:
 
     none = F.array().cast("array<struct<label:string,places:bigint,first:bigint,last:bigint>>")
     found = F.filter(F.array(*[places(p) for p in PHRASES]), lambda x: x["places"] > 0)
-    return F.when(text.rlike(hint), found).otherwise(none)
+    return F.when(F.arrays_overlap(_words(text), longest), found).otherwise(none)
 
 
 def count_words(text: Column) -> Column:
     """Number of words; 0 for an empty text or one of separators only."""
-    ends = F.when(text.rlike(rf"\A{SEPARATORS[:-1]}"), 1).otherwise(0) + F.when(text.rlike(rf"{SEPARATORS[:-1]}\z"), 1).otherwise(0)
-    return F.when(text == "", 0).otherwise(F.size(F.split(text, SEPARATORS)) - ends).cast("long")
+    ends = F.when(text.rlike(rf"\A{SEPARATORS[:-1]}"), 1).otherwise(0) + F.when((text == "") | text.rlike(rf"{SEPARATORS[:-1]}\z"), 1).otherwise(0)
+    return (F.size(_words(text)) - ends).cast("long")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

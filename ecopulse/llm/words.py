@@ -13,7 +13,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+# Small blocks keep the temporary arrays, some fifty bytes per byte of text, out of the way of other tasks.
+BLOCK_BYTES = 1 << 18
 # Multiplier of the rolling sum that word hashes are taken from; any odd 64-bit number with well mixed bits.
 BASE = 0x9E3779B97F4A7C15
 
@@ -45,6 +46,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def powers_for(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Powers for every byte of ``data``; all but single long texts share one table."""
+    return _powers(BLOCK_BYTES if len(data) <= BLOCK_BYTES else 1 << len(data).bit_length())
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers (the finaliser of splitmix64)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -86,7 +92,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray = NOT_BL
     border[offsets] = True
     start = np.flatnonzero(inside & (~before | border))
     end = np.flatnonzero(before & (~inside | border))
-    power, inverse = _powers(1 << max(12, int(len(data)).bit_length()))
+    power, inverse = powers_for(data)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((FOLDED[data].astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
     h = mixed((total[end] - total[start]) * inverse[start])
