@@ -45,7 +45,7 @@ SPACE = re.compile(r"\s+")
 
 FEATURES = ("bias", "article or main", "frame tag", "frame name", "content name", "heading or paragraph", "list", "text length", "links", "sentences")
 # Weights before training; markup that no training page shows keeps them.
-PRIOR = np.array([-0.5, 3.0, -5.0, -5.0, 1.0, 0.5, -0.5, 0.5, -3.0, 0.5])
+PRIOR = np.array([-0.5, 5.0, -5.0, -5.0, 1.0, 0.5, -0.5, 0.5, -3.0, 0.5])
 
 
 class Page:
