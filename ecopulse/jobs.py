@@ -370,7 +370,7 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 def stream_deduplicated_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the raw action file into a new day-partitioned table and returns the table."""
     run = _run_folder(spark, "stream_deduplicated_actions")
-    stream = stream_actions.raw_stream(spark, folder, "user_actions", glob="user_actions.parquet")
+    stream = stream_actions.extract_stream(spark, folder, "user_actions")
     _await(stream_actions.start_deduplicated_actions(stream, f"{run}/table", f"{run}/checkpoint"))
     return _read_or_empty(spark, f"{run}/table", ACTIONS_DDL)
 
@@ -378,7 +378,7 @@ def stream_deduplicated_actions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the raw action file into a new daily active user table and returns it."""
     run = _run_folder(spark, "stream_daily_active_users")
-    stream = stream_actions.raw_stream(spark, folder, "user_actions", glob="user_actions.parquet")
+    stream = stream_actions.extract_stream(spark, folder, "user_actions")
     query = stream_actions.start_daily_active_users(stream, _t(spark, folder)["ecosystem"], f"{run}/dau",
                                                     f"{run}/checkpoint")
     _await(query)
@@ -388,7 +388,7 @@ def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Streams raw actions through deduplication into 30-minute-gap sessions and returns the current sessions."""
     run = _run_folder(spark, "stream_user_sessions")
-    raw = stream_actions.raw_stream(spark, folder, "user_actions", glob="user_actions.parquet")
+    raw = stream_actions.extract_stream(spark, folder, "user_actions")
     _await(stream_actions.start_deduplicated_actions(raw, f"{run}/actions", f"{run}/checkpoint-actions"))
     deduped = spark.readStream.schema(StructType.fromDDL(ACTIONS_DDL)).parquet(f"{run}/actions")
     _await(stream_actions.start_user_sessions(deduped, f"{run}/versions", f"{run}/checkpoint-sessions"))
@@ -400,7 +400,7 @@ def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_failed_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the raw search file into a new alert table and returns it."""
     run = _run_folder(spark, "stream_failed_search_alerts")
-    stream = stream_actions.raw_stream(spark, folder, "track_search_results", glob="track_search_results.parquet")
+    stream = stream_actions.extract_stream(spark, folder, "track_search_results")
     _await(stream_events.start_failed_search_alerts(stream, f"{run}/alerts", f"{run}/checkpoint"))
     return _read_or_empty(spark, f"{run}/alerts",
                           "query string, hour_start timestamp_ntz, failures bigint, searchers bigint")
@@ -409,7 +409,7 @@ def stream_failed_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_notification_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the raw delivery file into a new hourly count table and returns it."""
     run = _run_folder(spark, "stream_notification_delivery_counts")
-    stream = stream_actions.raw_stream(spark, folder, "notification_user", glob="notification_user.parquet")
+    stream = stream_actions.extract_stream(spark, folder, "notification_user")
     _await(stream_events.start_notification_delivery_counts(stream, f"{run}/counts", f"{run}/checkpoint"))
     return _read_or_empty(spark, f"{run}/counts",
                           "template string, hour_start timestamp_ntz, deliveries bigint, recipients bigint")

@@ -63,7 +63,7 @@ def followed_within(anchors: DataFrame, followers: DataFrame, key: str, anchor_t
                     lo: timedelta, hi: timedelta, bucket: timedelta, name: str = "followed") -> DataFrame:
     """Add ``name``: does ``key`` have a follower at ``s`` with ``t + lo <= s < t + hi``?
 
-    Anchors and followers are stacked and scanned with a range frame over
+    Anchors and followers are stacked and counted by running sums over
     microseconds within ``(key, bucket)`` partitions; a follower is also
     copied into the previous bucket when it lies within ``hi`` of that
     bucket's end, so every anchor sees all its candidates.  ``bucket`` must
@@ -84,8 +84,11 @@ def followed_within(anchors: DataFrame, followers: DataFrame, key: str, anchor_t
     a = a.withColumn("_anchor", F.lit(True))
     f = f.withColumn("_anchor", F.lit(False))
     stacked = a.unionByName(f)
-    w = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(lo_us, hi_us - 1)
-    out = stacked.withColumn(name, F.max("_f").over(w) > 0).where(F.col("_anchor"))
+    # Two running counts cost one pass each; a sliding frame would be summed anew for every row.
+    up_to = Window.partitionBy(key, "_b").orderBy("_us")
+    until_end = F.sum("_f").over(up_to.rangeBetween(Window.unboundedPreceding, hi_us - 1))
+    before_start = F.coalesce(F.sum("_f").over(up_to.rangeBetween(Window.unboundedPreceding, lo_us - 1)), F.lit(0))
+    out = stacked.withColumn(name, until_end > before_start).where(F.col("_anchor"))
     return out.drop("_us", "_b", "_f", "_anchor")
 
 
@@ -116,7 +119,7 @@ def preceding_count(anchors: DataFrame, events: DataFrame, key: str, anchor_ts:
     """Add ``name``: how many of the key's events lie at ``s`` with ``t - span <= s < t``?
 
     The mirror of ``followed_within``: anchors and events are stacked and
-    counted with a range frame over microseconds within ``(key, bucket)``
+    counted by running sums over microseconds within ``(key, bucket)``
     partitions; an event is also copied into the next bucket when it lies
     within ``span`` of that bucket's start, so every anchor sees all the
     events it counts.  ``bucket`` must be at least ``span``.  Anchor rows keep
@@ -134,6 +137,8 @@ def preceding_count(anchors: DataFrame, events: DataFrame, key: str, anchor_ts:
     extra = [c for c in a.columns if c not in (key, "_us", "_b", "_f")]
     e = e.select(key, "_us", "_b", "_f", *[F.lit(None).cast(a.schema[c].dataType).alias(c) for c in extra])
     stacked = a.withColumn("_anchor", F.lit(True)).unionByName(e.withColumn("_anchor", F.lit(False)))
-    w = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(-span_us, -1)
-    out = stacked.withColumn(name, F.coalesce(F.sum("_f").over(w), F.lit(0)).cast("bigint")).where(F.col("_anchor"))
+    up_to = Window.partitionBy(key, "_b").orderBy("_us")
+    earlier = F.coalesce(F.sum("_f").over(up_to.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    too_early = F.coalesce(F.sum("_f").over(up_to.rangeBetween(Window.unboundedPreceding, -span_us - 1)), F.lit(0))
+    out = stacked.withColumn(name, (earlier - too_early).cast("bigint")).where(F.col("_anchor"))
     return out.drop("_us", "_b", "_f", "_anchor")

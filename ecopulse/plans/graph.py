@@ -32,14 +32,14 @@ def resource_influence_rank(t: Tables, damping: float = 0.85, tol: float = 1e-12
     return resources.join(users, "resource_id").orderBy(F.desc("rank"), "resource_id")
 
 
-def co_bookmark_communities(t: Tables, rounds: int = 10) -> DataFrame:
+def co_bookmark_communities(t: Tables) -> DataFrame:
     """Communities of users who bookmark the same resources, by label propagation.
 
     One row per bookmarking user: ``community_id`` (the label node's id),
     and the community's number of users and resources.
     """
     pairs = bookmark_pairs(t)
-    labels = label_propagation(symmetric_edges(pairs, "user_id", "resource_id"), rounds)
+    labels = label_propagation(symmetric_edges(pairs, "user_id", "resource_id"))
     labels = labels.withColumn("community_id", F.xxhash64("label"))
     users = (labels.where(F.col("node").startswith("u:"))
              .select(F.substring("node", 3, 40).cast("bigint").alias("user_id"), "community_id"))

@@ -2,7 +2,7 @@
 
 Distinct counts use theta sketches (exact while a cell holds fewer values
 than the sketch's nominal size, about 1.6% relative error beyond with
-lgK = 12); quantiles use Greenwald-Khanna summaries; frequent terms use a
+lgK = 14); quantiles use Greenwald-Khanna summaries; frequent terms use a
 frequent-items summary.  Every sketch is built by partial aggregation per
 task and merged, so no task ever sees more than one summary per cell.
 """
@@ -19,11 +19,11 @@ from ecopulse.operators.dimensions import cohort, memberships
 from ecopulse.sources.tables import Tables
 
 
-def _distinct_estimate(col: str, lg_k: int = 12):
+def _distinct_estimate(col: str, lg_k: int = 14):
     return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_k))
 
 
-def approx_daily_active_users(t: Tables, lg_k: int = 12) -> DataFrame:
+def approx_daily_active_users(t: Tables, lg_k: int = 14) -> DataFrame:
     """Estimated distinct users per ecosystem id and day over the whole action log."""
     eco = t["ecosystem"].select(F.col("id").alias("ecosystem_id"))
     a = (t["user_actions"].where(F.col("user_id").isNotNull()).join(eco, "ecosystem_id", "left_semi"))
@@ -32,7 +32,7 @@ def approx_daily_active_users(t: Tables, lg_k: int = 12) -> DataFrame:
             .orderBy("ecosystem_id", "day"))
 
 
-def approx_searchers_per_query(t: Tables, lg_k: int = 12) -> DataFrame:
+def approx_searchers_per_query(t: Tables, lg_k: int = 14) -> DataFrame:
     """Exact searches and estimated distinct searchers per normalised term, whole search log."""
     s = t["track_search_results"].where(F.col("created_by").isNotNull() & non_blank("query"))
     return (s.groupBy(search_term("query").alias("query"))

@@ -30,6 +30,21 @@ def raw_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
     return reader.parquet(folder)
 
 
+def extract_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The extract ``<folder>/<table>.parquet`` as a stream, whether it is one file or a folder of part files.
+
+    Raises ``FileNotFoundError`` if there is neither, as a stream over nothing
+    would end without rows and without an error.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        raise FileNotFoundError(f"{folder}/{table}.parquet")
+    if fs.getFileStatus(path).isDirectory():
+        return raw_stream(spark, f"{folder}/{table}.parquet", table)
+    return raw_stream(spark, folder, table, glob=f"{table}.parquet")
+
+
 def _event_time(df: DataFrame, col: str = "created_at") -> DataFrame:
     """Watermarks need a zoned timestamp; the zone-less column is kept unchanged for output."""
     return df.withColumn("_event_time", F.col(col).cast("timestamp"))

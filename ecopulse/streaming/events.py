@@ -63,7 +63,7 @@ def _hour_start(col: str) -> Column:
 
 
 def start_failed_search_alerts(stream: DataFrame, alerts_path: str, checkpoint: str, threshold: int = 20,
-                               lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                               lateness: str = "21 days", available_now: bool = True) -> StreamingQuery:
     """Alert for each normalised term failing at least ``threshold`` times in one clock hour.
 
     Counts per (term, hour, searcher) are kept in the state store until the
@@ -91,7 +91,7 @@ def start_failed_search_alerts(stream: DataFrame, alerts_path: str, checkpoint:
 
 
 def start_notification_delivery_counts(stream: DataFrame, counts_path: str, checkpoint: str,
-                                       lateness: str = "1 day", available_now: bool = True) -> StreamingQuery:
+                                       lateness: str = "21 days", available_now: bool = True) -> StreamingQuery:
     """Hourly deliveries and distinct recipients per template, upserted in place by day.
 
     Counts per (template, hour, recipient) live in the state store and in
