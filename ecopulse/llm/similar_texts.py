@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecopulse.llm.components import connected_components
-from ecopulse.llm.storage import stored
+from ecopulse.llm.storage import small_batches, stored
 from ecopulse.llm.sums import partition_sums
 from ecopulse.llm.words import mixed, shingles, split_words, text_blocks
 
@@ -34,8 +34,6 @@ COMPARE_COST = 20
 MARKS = 1 << 21
 # Ratio of the largest to the smallest size in a band.
 SIZE_BAND = 1.025
-# Rows whose sets a task holds at a time.
-SLICE_ROWS = 1000
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -47,12 +45,6 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
             yield first + row, own[np.concatenate(([True], own[1:] != own[:-1]))] if b > a else own
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            yield batch.slice(start, SLICE_ROWS)
-
-
 def _cell(h: np.ndarray) -> np.ndarray:
     return (h & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
 
@@ -92,7 +84,7 @@ def text_prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     usual = int(np.median(cells))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in batches:
             size, name, matches, offered = [], [], [], []
             for _, own in shingle_sets(batch.column("text"), words):
                 k, first = prefix(own, cells, usual, percent) if len(own) else (0, own)
@@ -131,7 +123,7 @@ def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     marks = partition_sums(asked.select("doc_id"), mark, (MARKS,), np.uint8) > 0
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in batches:
             text = batch.column("text").filter(pa.array(marks[mark_of(batch.column("doc_id"))]))
             sets = [own for _, own in shingle_sets(text, words) if len(own)]
             yield pa.RecordBatch.from_arrays([pa.array([_name(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
@@ -156,6 +148,11 @@ def similar_texts(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFra
     stand alone.  A null doc_id names a component only if there is no other.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    with small_batches(docs.sparkSession):
+        return _grouped(docs, words, percent)
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     rows = stored(text_prefixes(docs, words, percent), "prefixes")
     # copies have one set, and are one node
     classes = stored(rows.where("node IS NOT NULL").groupBy("node").agg(
