@@ -18,6 +18,7 @@ from ecopulse.plans import (accounts, acquisition, activation, content, engageme
 from ecopulse.session import checkpoint_root
 from ecopulse.sources import curated
 from ecopulse.sources.tables import Tables
+from ecopulse.sources.versions import listed
 from ecopulse.streaming import actions as stream_actions
 from ecopulse.streaming import events as stream_events
 
@@ -362,7 +363,7 @@ def _await(query) -> None:
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
-    if not curated._exists(spark, path):
+    if not listed(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -392,7 +393,7 @@ def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     _await(stream_actions.start_deduplicated_actions(raw, f"{run}/actions", f"{run}/checkpoint-actions"))
     deduped = spark.readStream.schema(StructType.fromDDL(ACTIONS_DDL)).parquet(f"{run}/actions")
     _await(stream_actions.start_user_sessions(deduped, f"{run}/versions", f"{run}/checkpoint-sessions"))
-    if not curated._exists(spark, f"{run}/versions"):
+    if not listed(spark, f"{run}/versions"):
         return spark.createDataFrame([], StructType.fromDDL(stream_actions.SESSION_OUTPUT))
     return stream_actions.current_sessions(spark, f"{run}/versions")
 

@@ -1,29 +1,18 @@
 """Curated tables built from raw extracts: loads, merges and rollups that reruns leave unchanged.
 
-Without a transactional table format, each job stages its result under a new
-folder and then replaces only the partitions it touched (dynamic partition
-overwrite), so a stopped run leaves the previous version in place and a
-rerun converges to the same table.  Staging also cuts the lineage between the
-read of the old table and the write that replaces it.
+Each job writes what it changes to new folders and then publishes them in one
+step (see ``versions``), so a run that stops anywhere leaves the table as it was
+and a rerun gives the table that an undisturbed run would have given.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecopulse.functions.text import non_blank, search_term
-from ecopulse.session import checkpoint_root
 from ecopulse.sources.tables import check_schema, schema_of
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from ecopulse.sources.versions import add_folder, current_parts, listed, publish, read_parts, read_table
 
 
 def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
@@ -36,17 +25,6 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
-def _stage(df: DataFrame, job: str, partition: str | None = None) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back."""
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/ecopulse/staging/{job}/{uuid.uuid4().hex}"
-    writer = (rebalanced(df, partition) if partition else df).write.mode("overwrite")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read raw Parquet files with the declared schema of ``table``.
 
@@ -57,21 +35,28 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(path)
 
 
-def _replace_days(new: DataFrame, table_path: str, job: str) -> None:
+def _day_names(df: DataFrame) -> list[str]:
+    """Names of the partition folders for the days in ``df``; there is one per calendar day at most."""
+    return [f"day={row['day'] or '__HIVE_DEFAULT_PARTITION__'}" for row in df.select("day").distinct().collect()]
+
+
+def _publish_days(days: DataFrame, table_path: str, touched: list[str]) -> None:
+    """Make ``days`` the content of the ``touched`` days of the table."""
+    spark = days.sparkSession
+    folder = add_folder(rebalanced(days, "day"), table_path, "day")
+    written = [path.rsplit("/", 1)[1] for path in listed(spark, f"{table_path}/data/{folder}/day=*")]
+    others = {day: old for day, old in current_parts(spark, table_path).items() if day not in touched}
+    publish(spark, table_path, others | {day: f"{folder}/{day}" for day in written})
+
+
+def _merge_actions(new: DataFrame, table_path: str, touched: list[str]) -> None:
     """Merge ``new`` (with a ``day`` column) into the day-partitioned table, deduplicated by id.
 
-    Only the days present in ``new`` are read (the semi join on ``day`` lets
-    Spark prune the other partitions) and only those days are rewritten.
+    Only the ``touched`` days, those of ``new``, are read and written again.
     """
-    spark = new.sparkSession
-    merged = new
-    if _exists(spark, table_path):
-        old = spark.read.schema(new.schema).parquet(table_path).select(*new.columns)
-        touched = new.select("day").distinct()
-        merged = old.join(touched, "day", "left_semi").select(*new.columns).unionByName(new)
-    staged = _stage(merged.dropDuplicates(["id"]), job, "day")
-    (rebalanced(staged, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
+    stored = current_parts(new.sparkSession, table_path)
+    old = read_parts(new.sparkSession, table_path, new.schema, [stored[day] for day in touched if day in stored])
+    _publish_days(old.unionByName(new).dropDuplicates(["id"]), table_path, touched)
 
 
 def curate_user_actions(spark: SparkSession, raw_path: str, table_path: str) -> DataFrame:
@@ -81,29 +66,25 @@ def curate_user_actions(spark: SparkSession, raw_path: str, table_path: str) ->
     the same day partition; deduplicating the touched days against what is
     already stored drops copies across runs.  Returns the curated table.
     """
-    raw = read_raw(spark, raw_path, "user_actions")
-    new = raw.withColumn("day", F.to_date("created_at"))
-    _replace_days(new, table_path, "user_actions")
-    return read_day_table(spark, table_path, new.schema)
-
-
-def read_day_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    new = read_raw(spark, raw_path, "user_actions").withColumn("day", F.to_date("created_at"))
+    _merge_actions(new, table_path, _day_names(new))
+    return read_table(spark, table_path, new.schema)
 
 
 def curate_search_log(spark: SparkSession, raw_path: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Load raw searches with the normalised term ``q``; blank or NULL queries go to quarantine.
 
     Searches have no id, so equal rows may be real repeats and all are kept.
-    Both outputs are written whole (overwrite by day for the log).
+    Each extract is a part of its own, named by ``raw_path``: loading it again
+    replaces its rows, and loading another adds to them.
     """
     raw = read_raw(spark, raw_path, "track_search_results")
     ok = non_blank("query")
-    raw.where(~ok).write.mode("overwrite").parquet(quarantine_path)
     good = raw.where(ok).withColumn("q", search_term("query")).withColumn("day", F.to_date("created_at"))
-    (rebalanced(good, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
-    return read_day_table(spark, table_path, good.schema)
+    for rows, path, partition in ((raw.where(~ok), quarantine_path, None), (rebalanced(good, "day"), table_path, "day")):
+        folder = add_folder(rows, path, partition)
+        publish(spark, path, current_parts(spark, path) | {raw_path: folder})
+    return read_table(spark, table_path, good.schema)
 
 
 DIMENSION_COLUMNS = ["id", "email", "created_at", "verified_at", "last_login", "deleted_at"]
@@ -116,17 +97,12 @@ def merge_users_dimension(spark: SparkSession, snapshot: DataFrame, dim_path: st
     missing from the snapshot are kept; soft-deleted accounts stay with
     ``deleted_at`` set.  Merging the same snapshot twice changes nothing.
     """
-    snap = check_schema(snapshot, "users").select(*DIMENSION_COLUMNS).withColumn("_new", F.lit(True))
-    if _exists(spark, dim_path):
-        old = spark.read.parquet(dim_path).select(*DIMENSION_COLUMNS)
-        kept = old.join(snap.select("id"), "id", "left_anti").withColumn("_new", F.lit(False))
-        merged = snap.unionByName(kept)
-    else:
-        merged = snap
-    out = merged.drop("_new").withColumn("is_live", F.col("deleted_at").isNull())
-    staged = _stage(out, "users_dimension")
-    staged.write.mode("overwrite").parquet(dim_path)
-    return spark.read.parquet(dim_path).select(*DIMENSION_COLUMNS, "is_live")
+    snap = (check_schema(snapshot, "users").select(*DIMENSION_COLUMNS)
+            .withColumn("is_live", F.col("deleted_at").isNull()))
+    old = read_table(spark, dim_path, snap.schema)
+    merged = snap.unionByName(old.join(snap.select("id"), "id", "left_anti"))
+    publish(spark, dim_path, {"users": add_folder(merged, dim_path)})
+    return read_table(spark, dim_path, snap.schema)
 
 
 def daily_activity(actions: DataFrame) -> DataFrame:
@@ -147,12 +123,9 @@ def update_daily_activity(spark: SparkSession, raw_path: str, actions_path: str,
     and rerunning after a stop gives the same rollup.
     """
     raw = read_raw(spark, raw_path, "user_actions").withColumn("day", F.to_date("created_at"))
-    touched = raw.select("day").distinct()
-    _replace_days(raw, actions_path, "user_actions")
-    curated = spark.read.schema(raw.schema).parquet(actions_path)
-    fresh = curated.join(touched, "day", "left_semi")
-    rollup = daily_activity(fresh)
-    staged = _stage(rollup, "user_daily_activity", "day")
-    (rebalanced(staged, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(rollup_path))
-    return read_day_table(spark, rollup_path, rollup.schema)
+    touched = _day_names(raw)
+    _merge_actions(raw, actions_path, touched)
+    stored = current_parts(spark, actions_path)
+    rollup = daily_activity(read_parts(spark, actions_path, raw.schema, [stored[day] for day in touched]))
+    _publish_days(rollup, rollup_path, touched)
+    return read_table(spark, rollup_path, rollup.schema)

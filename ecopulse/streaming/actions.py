@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from ecopulse.sources.curated import _exists
 from ecopulse.sources.tables import schema_of
+from ecopulse.sources.versions import listed
 from ecopulse.streaming.sinks import upsert_partitions, write_batch_partition
 
 LATENESS = "21 days"
@@ -91,7 +91,7 @@ def start_daily_active_users(stream: DataFrame, ecosystem: DataFrame, dau_path:
         if new.isEmpty():
             new.unpersist()
             return
-        if _exists(spark, dau_path):
+        if listed(spark, dau_path):
             old = (spark.read.schema(DAU_SCHEMA).parquet(dau_path)
                    .join(new.select("day").distinct(), "day", "left_semi")
                    .select("ecosystem_id", "day", "dau", F.col("_batch").alias("_old_batch")))

@@ -6,10 +6,22 @@ the same table whether a batch runs once or twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecopulse.sources.curated import _exists, _stage, rebalanced
+from ecopulse.session import checkpoint_root
+from ecopulse.sources.curated import rebalanced
+from ecopulse.sources.versions import listed
+
+
+def _stage(df: DataFrame, job: str, partition: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/ecopulse/staging/{job}/{uuid.uuid4().hex}"
+    rebalanced(df, partition).write.partitionBy(partition).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition: str, job: str) -> None:
@@ -24,7 +36,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition: s
     spark = batch.sparkSession
     batch = batch.persist()
     merged = batch
-    if _exists(spark, path):
+    if listed(spark, path):
         old = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
         touched = batch.select(partition).distinct()
         old = old.join(touched, partition, "left_semi").select(*batch.columns)
@@ -41,7 +53,3 @@ def write_batch_partition(batch: DataFrame, path: str, batch_id: int, partitions
     """Append ``batch`` under ``_batch=<batch_id>``; a replay overwrites its own partition only."""
     (rebalanced(batch.withColumn("_batch", F.lit(batch_id)), *partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "_batch").parquet(path))
-
-
-def read_table(spark: SparkSession, path: str, schema, columns: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*columns)

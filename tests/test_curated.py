@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from ecopulse.sources import curated
 from ecopulse.sources.tables import schema_of
+from ecopulse.sources.versions import read_table
 from tests.compare import rows_of
 
 
@@ -29,7 +31,7 @@ def test_action_table_same_however_split(spark, sf001):
     once = os.path.join(d, "once")
     curated.curate_user_actions(spark, os.path.join(d, "run2"), once)
     again = curated.curate_user_actions(spark, os.path.join(d, "run2"), once)
-    assert rows_of(curated.read_day_table(spark, split, again.schema)) == rows_of(again)
+    assert rows_of(read_table(spark, split, again.schema)) == rows_of(again)
     assert again.count() == raw.select("id").distinct().count()
 
 
@@ -62,3 +64,40 @@ def test_daily_rollup_never_counts_a_copy_twice(spark, sf001):
     total = once.agg(F.sum("actions")).first()[0]
     distinct = (spark.read.parquet(raw).where(F.col("user_id").isNotNull()).select("id").distinct().count())
     assert total == distinct
+
+
+@pytest.mark.parametrize("step", ["add_folder", "publish"])
+def test_a_stopped_run_loses_nothing(spark, sf0001, monkeypatch, step):
+    raw = spark.read.schema(schema_of("user_actions")).parquet(os.path.join(sf0001, "user_actions.parquet"))
+    d = _scratch()
+    first, second, table = (os.path.join(d, name) for name in ("first", "second", "table"))
+    raw.where(F.col("id") % 2 == 0).write.parquet(first)
+    raw.where(F.col("id") % 2 == 1).write.parquet(second)
+    before = rows_of(curated.curate_user_actions(spark, first, table))
+
+    real = getattr(curated, step)
+
+    def stopped(*args):
+        if step == "add_folder":
+            real(*args)  # the data is written, its listing isn't
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(curated, step, stopped)
+        with pytest.raises(KeyboardInterrupt):
+            curated.curate_user_actions(spark, second, table)
+    schema = raw.withColumn("day", F.to_date("created_at")).schema
+    assert rows_of(read_table(spark, table, schema)) == before
+    assert curated.curate_user_actions(spark, second, table).count() == raw.select("id").distinct().count()
+
+
+def test_second_search_extract_adds_to_the_first(spark):
+    # Made-up searches of one day, delivered in two extracts; the second is loaded twice.
+    d = _scratch()
+    for name, terms in (("a", ["Solar ", " "]), ("b", ["wind", "wind", None])):
+        spark.createDataFrame([(1, 7, q, 0, datetime(2026, 1, 5)) for q in terms], schema_of("track_search_results")).write.parquet(
+            os.path.join(d, name))
+    for name in "abb":
+        log = curated.curate_search_log(spark, os.path.join(d, name), os.path.join(d, "log"), os.path.join(d, "blank"))
+    assert sorted(r.q for r in log.collect()) == ["solar", "wind", "wind"]
+    assert read_table(spark, os.path.join(d, "blank"), schema_of("track_search_results")).count() == 2
