@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecopulse.llm.components import connected_components
@@ -188,22 +188,32 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     """Links (a, b) between nodes that connect all that are similar."""
     postings = classes.select("node", "size", "matches", F.posexplode("prefix").alias("place", "token"))
     tokens = postings.groupBy("token").count().where("count > 1").select("token")
-    members = stored(postings.join(tokens, "token"), "members")
+    members = stored(postings.join(tokens, "token").withColumn("nth", F.col("place") + 1), "members")
 
     # the text with the fewest rare shingles of its own is most like all others that share the token
-    pivots = stored(members.groupBy("token").agg(F.min(F.struct((F.col("place") / F.col("size")).alias("odd"), "node", "size", "matches", "place")).alias("p"))
-                    .select("token", *[F.col(f"p.{c}").alias(f"p_{c}") for c in ("node", "size", "matches", "place")]), "pivots")
+    pivots = stored(members.groupBy("token").agg(F.min(F.struct((F.col("place") / F.col("size")).alias("odd"), "node", "size", "matches", "place", "nth")).alias("p"))
+                    .select("token", *[F.col(f"p.{c}").alias(f"p_{c}") for c in ("node", "size", "matches", "place", "nth")]), "pivots")
     near = stored(_candidates(members.join(pivots, "token").where("node != p_node"), percent), "pivot-pairs")
     links = stored(_compared(near, classes, docs, words, percent), "pivot-links")
 
     component = stored(connected_components(links), "pivot-components")
-    placed = stored(members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+    placed = stored(_shared(members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))), "placed")
     rest = stored(_candidates(_across_components(placed, percent), percent).join(near, ["a", "b"], "left_anti"), "further-pairs")
     if rest.isEmpty():
         return links
     return links.unionByName(_compared(rest, classes, docs, words, percent))
 
 
+def _shared(placed: DataFrame) -> DataFrame:
+    """Those tokens that texts of several components offer; ``nth`` counts them within each text.
+
+    Texts of different components have no other token in common before one at
+    which they meet, so its ``nth`` bounds how many they share up to there.
+    """
+    several = placed.groupBy("token").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other").select("token")
+    return placed.join(several, "token").withColumn("nth", F.row_number().over(Window.partitionBy("node").orderBy("place")))
+
+
 def _across_components(placed: DataFrame, percent: int) -> DataFrame:
     """Texts of different components that meet at a token, the smaller in the p_ columns.
 
@@ -215,9 +225,9 @@ def _across_components(placed: DataFrame, percent: int) -> DataFrame:
     def band(size: Column) -> Column:
         return F.floor(F.log(size.cast("double")) / math.log(SIZE_BAND) + 1e-9)
 
-    size, place, matches = F.col("size"), F.col("place"), F.col("matches")
+    size, place, matches = F.col("size"), F.col("place"), F.least("matches", "nth")
     small = placed.where(_within(size, size, place, matches, percent)).withColumn("band", band(size)).select(
-        "token", "band", *[F.col(c).alias(f"p_{c}") for c in ("component", "node", "size", "matches", "place")])
+        "token", "band", *[F.col(c).alias(f"p_{c}") for c in ("component", "node", "size", "matches", "place", "nth")])
     least = F.ceil(size * percent / 100 - 1e-9)
     large = placed.withColumn("band", F.explode(F.sequence(band(least), band(size)))).where(
         _within(size, F.greatest(F.floor(F.pow(F.lit(SIZE_BAND), F.col("band"))), least), place, matches, percent))
@@ -232,10 +242,11 @@ def _across_components(placed: DataFrame, percent: int) -> DataFrame:
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of texts that met at enough tokens, given one row per pair and token."""
     size, other, asked = F.col("size"), F.col("p_size"), F.least("matches", "p_matches")
+    first = F.least(asked, "nth", "p_nth")
     after = F.least(size - F.max("place"), other - F.max("p_place")) - 1  # shingles behind the last common one
     return (
         met.where((F.least(size, other) * 100 >= F.greatest(size, other) * percent)
-                  & _within(size, other, F.col("place"), asked, percent) & _within(other, size, F.col("p_place"), asked, percent))
+                  & _within(size, other, F.col("place"), first, percent) & _within(other, size, F.col("p_place"), first, percent))
         .groupBy("node", "p_node", "size", "p_size").agg(F.count("*").alias("met"), F.min(asked).alias("asked"), after.alias("after"))
         .where((F.col("met") >= F.col("asked")) & ((F.col("met") + F.col("after")) * (100 + percent) >= percent * (size + other)))
         .select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b"))
