@@ -3,7 +3,7 @@
     spark-submit --py-files ecopulse.zip -m ecopulse <tables folder> <output folder> --month 2026-01
 
 Reads ``<tables folder>/<table>.parquet``, runs every period report for the
-calendar month and writes each to ``<output folder>/<report>/``, then prints
+calendar month, snapshots as of its last day, and writes each to ``<output folder>/<report>/``, then prints
 the written folders with their row counts.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 
 from ecopulse.functions.periods import Period
-from ecopulse.plans.report_run import PERIOD_REPORTS, monthly_report_run
+from ecopulse.plans.report_run import PERIOD_REPORTS, SNAPSHOT_REPORTS, monthly_report_run
 from ecopulse.session import build_session
 from ecopulse.sources.tables import Tables
 
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     year, month = (int(x) for x in args.month.split("-"))
     names = [n for n in args.reports.split(",") if n] or None
-    unknown = sorted(set(names or []) - set(PERIOD_REPORTS))
+    unknown = sorted(set(names or []) - set(PERIOD_REPORTS) - set(SNAPSHOT_REPORTS))
     if unknown:
         parser.error(f"unknown reports: {', '.join(unknown)}")
     spark = build_session()

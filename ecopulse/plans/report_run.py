@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecopulse.functions.periods import DEFAULT_PERIOD, Period
-from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, notifications, profiles,
-                            retention, search, visitors)
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, models, notifications,
+                            profiles, retention, search, sketches, visitors)
 from ecopulse.sources.tables import Tables
 
 # The reports that take a reporting period, by output folder name.
@@ -36,11 +37,13 @@ PERIOD_REPORTS: dict[str, Callable[[Tables, Period], DataFrame]] = {
     "daily_active_users": engagement.daily_active_users,
     "repeat_engagement": engagement.repeat_engagement,
     "rolling_active_users": engagement.rolling_active_users,
+    "dau_anomalies": engagement.dau_anomalies,
     "action_heatmap": engagement.action_heatmap,
     "action_transitions": engagement.action_transitions,
     "engagement_by_stakeholder": engagement.engagement_by_stakeholder,
     "cohort_retention": retention.cohort_retention,
     "publish_rate": content.publish_rate,
+    "publish_latency_by_category": content.publish_latency_by_category,
     "creator_leaderboard": content.creator_leaderboard,
     "resource_bookmark_uptake": content.resource_bookmark_uptake,
     "resource_lifecycle_funnel": content.resource_lifecycle_funnel,
@@ -54,6 +57,7 @@ PERIOD_REPORTS: dict[str, Callable[[Tables, Period], DataFrame]] = {
     "search_to_bookmark_conversion": search.search_to_bookmark_conversion,
     "search_sessions": search.search_sessions,
     "related_search_terms": search.related_search_terms,
+    "search_query_clusters": models.search_query_clusters,
     "notification_reach": notifications.notification_reach,
     "notification_followthrough": notifications.notification_followthrough,
     "template_fatigue": notifications.template_fatigue,
@@ -61,12 +65,26 @@ PERIOD_REPORTS: dict[str, Callable[[Tables, Period], DataFrame]] = {
     "content_demand_gap": health.content_demand_gap,
     "unmet_content_demand": health.unmet_content_demand,
     "ecosystem_daily_kpis": profiles.ecosystem_daily_kpis,
+    "approx_top_search_terms": sketches.approx_top_search_terms,
+    "approx_first_action_quantiles": sketches.approx_first_action_quantiles,
 }
 
+# The reports on the state of one day; the run takes the last day of its period.
+SNAPSHOT_REPORTS: dict[str, Callable[[Tables, date], DataFrame]] = {
+    "dormant_users": retention.dormant_users,
+    "entity_ytd": content.entity_ytd,
+    "stale_drafts": content.stale_drafts,
+}
+
+
+def run_report(name: str, t: Tables, period: Period) -> DataFrame:
+    """The report ``name`` for ``period``, or as of its last day."""
+    return SNAPSHOT_REPORTS[name](t, period.end) if name in SNAPSHOT_REPORTS else PERIOD_REPORTS[name](t, period)
+
 
 def monthly_report_run(t: Tables, out_folder: str, period: Period = DEFAULT_PERIOD,
                        reports: list[str] | None = None, parallel: int = 4) -> DataFrame:
-    """Run every period report for ``period`` and write each to ``<out_folder>/<report>/``.
+    """Run every period and snapshot report for ``period`` and write each to ``<out_folder>/<report>/``.
 
     Each report is its own Spark job writing Parquet, and ``parallel`` of
     them are submitted at once so small reports do not leave the cluster
@@ -75,11 +93,11 @@ def monthly_report_run(t: Tables, out_folder: str, period: Period = DEFAULT_PERI
     """
     spark = t["users"].sparkSession
     root = out_folder.rstrip("/")
-    names = reports or list(PERIOD_REPORTS)
+    names = reports or [*PERIOD_REPORTS, *SNAPSHOT_REPORTS]
 
     def write(name: str) -> tuple:
         path = f"{root}/{name}"
-        PERIOD_REPORTS[name](t, period).write.mode("overwrite").parquet(path)
+        run_report(name, t, period).write.mode("overwrite").parquet(path)
         return name, path, period.start, period.end
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

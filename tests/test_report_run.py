@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import tempfile
 
 from ecopulse.__main__ import main
 from ecopulse.functions.periods import Period
-from ecopulse.plans.report_run import PERIOD_REPORTS, monthly_report_run
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, models, notifications,
+                            profiles, retention, search, sketches, visitors)
+from ecopulse.plans.report_run import PERIOD_REPORTS, SNAPSHOT_REPORTS, monthly_report_run, run_report
 from ecopulse.sources.tables import Tables
 
-NAMES = ["search_quality", "template_fatigue", "resource_lifecycle_funnel"]
+NAMES = ["search_quality", "template_fatigue", "resource_lifecycle_funnel", "search_query_clusters", "dormant_users", "entity_ytd"]
+AREAS = (accounts, acquisition, activation, content, engagement, health, models, notifications, profiles, retention, search,
+         sketches, visitors)
+# Functions with a period that are building blocks of reports.
+BLOCKS = {"activated_cohort", "new_live_resources", "activation_features"}
+
+
+def test_every_report_with_a_period_is_in_the_run():
+    with_period = {name for area in AREAS for name, f in inspect.getmembers(area, inspect.isfunction)
+                   if f.__module__ == area.__name__ and not name.startswith("_")
+                   and list(inspect.signature(f).parameters)[:2] == ["t", "period"]}
+    assert with_period - BLOCKS == set(PERIOD_REPORTS)
+    assert {"dormant_users", "entity_ytd"} <= set(SNAPSHOT_REPORTS)
+
+
+def test_a_month_without_searches_has_no_topics(spark, sf0001):
+    t = Tables.from_folder(spark, sf0001)
+    searched, empty = (models.search_query_clusters(t, Period.month(year, 1)) for year in (2026, 1990))
+    assert empty.count() == 0 and empty.dtypes == searched.dtypes
 
 
 def test_run_writes_each_report_and_reruns_cleanly(spark, sf0001):
@@ -22,11 +43,11 @@ def test_run_writes_each_report_and_reruns_cleanly(spark, sf0001):
         assert sorted(listing) == sorted(NAMES)
         for name in NAMES:
             written = spark.read.parquet(os.path.join(out, name))
-            assert listing[name]["rows"] == written.count() == PERIOD_REPORTS[name](t, jan).count()
+            assert listing[name]["rows"] == written.count() == run_report(name, t, jan).count()
 
 
 def test_command_line(spark, sf0001, capsys):
     out = tempfile.mkdtemp(prefix="ecopulse-cli-")
-    main([sf0001, out, "--month", "2026-01", "--reports", "search_quality"])
+    main([sf0001, out, "--month", "2026-01", "--reports", "search_quality,dormant_users"])
     assert "search_quality" in capsys.readouterr().out
     assert spark.read.parquet(os.path.join(out, "search_quality")).count() > 0
