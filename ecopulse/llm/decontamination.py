@@ -1,16 +1,17 @@
 """Find benchmark items in training texts, also when copied with changes.
 
-Three words in a row that are rare in the corpus are seeds: where a text and an
-item share one, Smith-Waterman alignment compares the words around it.  The
-benchmark is broadcast in blocks of bounded size, so texts stay where they are
-and nothing is shuffled.
+Smith-Waterman alignment compares a stretch of text with an item wherever the
+two share so many pairs of nearby words that the alignment could reach the
+wanted score.  That bound is exact, so no copy that scores enough is missed.
+The benchmark is broadcast in blocks of bounded size, so texts stay where they
+are and nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecopulse.llm.sums import partition_sums
-from ecopulse.llm.words import shingles, split_words, text_blocks
+from ecopulse.llm.words import BASE, mixed, split_words, text_blocks
 
-SEED_WORDS = 3
 # Shorter items are phrases that texts hold by chance.
 LEAST_WORDS = 8
 # A copy aligns half of the item's words, or a passage of fifty.
@@ -47,85 +46,101 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def needed_score(size: int) -> float:
+    """The least alignment score that counts as a copy of an item of ``size`` words."""
+    return min(LEAST_SHARE * size, PASSAGE_WORDS)
+
+
+def near_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word with the next one and with the one after that, and the place of the first word."""
+    pairs = [mixed(words[:-step] * np.uint64(BASE) + words[step:]) for step in (1, 2)]
+    return np.concatenate(pairs), np.concatenate([np.arange(len(p)) for p in pairs])
+
+
 @dataclass
 class Benchmark:
-    """Items of one block: ids, words, and the items and places of each seed."""
+    """Items of one block: ids, words, and the items that hold each pair of nearby words.
+
+    Equal words next to each other in an alignment are close if at most one
+    changed, added or missing word parts them; both sides then hold them as a
+    near pair.  Others are parted by a penalty of 1 at least, as much as a word
+    scores, so an alignment of score s has s - 1 close pairs or more.  It spans
+    no more words of text than the item has and the score leaves room to add.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
-    seeds: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    places: list[list[tuple[int, int]]] = field(default_factory=list)
-    filter: np.ndarray = field(default_factory=lambda: np.zeros(1 << FILTER_BITS, bool))
+    pairs: np.ndarray
+    first: np.ndarray  # where the items of each pair begin in ``holders``, with the total at the end
+    holders: np.ndarray
+    least: np.ndarray  # close pairs that a copy of each item has at least
+    span: np.ndarray  # words of text that a copy of each item takes at most
+    filter: np.ndarray
 
     @staticmethod
     def of(items: list[tuple[int, str]]) -> Benchmark:
         """Items with equal words count once, under their smallest id."""
-        out, seen = Benchmark([], []), set()
-        places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        ids, own, seen = [], [], set()
         for item_id, text in sorted((i, t) for i, t in items if i is not None and t):
             for _, data, offsets in text_blocks(pc.utf8_lower(pa.array([text]))):
-                words = split_words(data, offsets, LETTERS)
-                if len(words.hash) < LEAST_WORDS or words.hash.tobytes() in seen:
+                words = split_words(data, offsets, LETTERS).hash
+                if len(words) < LEAST_WORDS or words.tobytes() in seen:
                     continue
-                seen.add(words.hash.tobytes())
-                for at, seed in enumerate(shingles(words, SEED_WORDS)[0].tolist()):
-                    places[seed].append((len(out.ids), at))
-                out.ids.append(item_id)
-                out.words.append(words.hash)
-        out.keep(places)
+                seen.add(words.tobytes())
+                ids.append(item_id)
+                own.append(words)
+        held = [np.unique(near_pairs(words)[0]) for words in own]
+        pair = np.concatenate([np.zeros(0, np.uint64), *held])
+        item = np.repeat(np.arange(len(own)), [len(h) for h in held])
+        order = np.argsort(pair, kind="stable")
+        pairs, first = np.unique(pair[order], return_index=True)
+        bits = np.zeros(1 << FILTER_BITS, bool)
+        bits[pairs & np.uint64(len(bits) - 1)] = True
+        needed = [needed_score(len(words)) for words in own]
+        return Benchmark(
+            ids, own, pairs, np.append(first, len(pair)), item[order], np.array([math.ceil(n - 1) for n in needed], np.int64),
+            np.array([len(w) + math.floor((len(w) - n) / GAP) for w, n in zip(own, needed, strict=True)], np.int64), bits)
+
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that share a near pair with a text, and the place of its first word there; each once, in order."""
+        h, at = near_pairs(words)
+        maybe = np.flatnonzero(self.filter[h & np.uint64(len(self.filter) - 1)])
+        if not len(maybe):
+            return maybe, maybe
+        pair = np.minimum(np.searchsorted(self.pairs, h[maybe]), len(self.pairs) - 1)
+        same = self.pairs[pair] == h[maybe]
+        pair, at = pair[same], at[maybe[same]]
+        count = self.first[pair + 1] - self.first[pair]
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        item = self.holders[np.repeat(self.first[pair], count) + nth]
+        return np.divmod(np.unique(item * len(words) + np.repeat(at, count)), len(words))
+
+    def stretches(self, words: np.ndarray) -> dict[int, list[list[int]]]:
+        """By item, the parts of a text that can hold a copy: those with enough near pairs close together."""
+        item, at = self.hits(words)
+        last = np.arange(len(item)) + self.least[item] - 1
+        inside = np.flatnonzero(last < len(item))
+        item, begin, own, end = item[inside], at[inside], item[last[inside]], at[last[inside]]
+        span = self.span[item]
+        out: dict[int, list[list[int]]] = {}
+        for k in np.flatnonzero((item == own) & (end - begin < span)).tolist():
+            low, high = max(int(end[k] - span[k]) + 1, 0), min(int(begin[k] + span[k]), len(words))
+            parts = out.setdefault(int(item[k]), [])
+            if parts and low <= parts[-1][1]:
+                parts[-1][1] = max(high, parts[-1][1])
+            else:
+                parts.append([low, high])
         return out
 
-    def keep(self, places: dict[int, list[tuple[int, int]]]) -> None:
-        self.seeds = np.array(sorted(places), np.uint64)
-        self.places = [places[s] for s in self.seeds.tolist()]
-        self.filter[:] = False
-        self.filter[self.seeds & np.uint64(len(self.filter) - 1)] = True
-
-    def hits(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``h`` that hold a seed, and which seed."""
-        at = np.flatnonzero(self.filter[h & np.uint64(len(self.filter) - 1)])
-        if not len(at):
-            return at, at
-        seed = np.minimum(np.searchsorted(self.seeds, h[at]), len(self.seeds) - 1)
-        same = self.seeds[seed] == h[at]
-        return at[same], seed[same]
-
-    def keep_rare(self, texts_with: np.ndarray) -> None:
-        """Keep those seeds of each item that no more texts hold than its median seed.
-
-        The measure is the item's own, so an item that leaked into thousands of texts keeps its seeds.
-        """
-        by_item = defaultdict(list)
-        for seed, places in enumerate(self.places):
-            for item, _ in places:
-                by_item[item].append(texts_with[seed])
-        most = {item: float(np.median(counts)) for item, counts in by_item.items()}
-        rare = {}
-        for seed, places in enumerate(self.places):
-            if left := [(item, at) for item, at in places if texts_with[seed] <= most[item]]:
-                rare[int(self.seeds[seed])] = left
-        self.keep(rare)
-
-    def matches(self, words: np.ndarray, at: np.ndarray, seed: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
-        """(item, score, first word, end) for the items that a text's words hold, given its seeds.
+    def matches(self, words: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+        """(item, score, first word, end) for the items that a text's words hold.
 
         Score is the alignment's share of the item's words; the best place counts.
         """
-        near = defaultdict(set)
-        for a, s in zip(at.tolist(), seed.tolist(), strict=True):
-            for item, place in self.places[s]:
-                near[item].add(a - place)
-        for item, starts in near.items():
+        for item, parts in self.stretches(words).items():
             own, best = self.words[item], (0.0, 0, 0)
-            size, needed = len(own), min(LEAST_SHARE * len(own), PASSAGE_WORDS)
-            spans: list[list[int]] = []
-            for start in sorted(starts):
-                low, high = max(start - size // 2, 0), min(start + size + size // 2, len(words))
-                if spans and low <= spans[-1][1]:
-                    spans[-1][1] = max(high, spans[-1][1])
-                else:
-                    spans.append([low, high])
-            for low, high in spans:
+            needed = needed_score(len(own))
+            for low, high in parts:
                 part = words[low:high]
                 if np.isin(own, part).sum() >= needed:  # no alignment can score more
                     score, end = align(own, part)
@@ -133,35 +148,25 @@ class Benchmark:
                         best = (score, low, low + end)
             if best[0]:
                 _, length = align(own[::-1], words[best[1]: best[2]][::-1])
-                yield item, best[0] / size, best[2] - length, best[2]
+                yield item, best[0] / len(own), best[2] - length, best[2]
 
 
-def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Row, words and seeds of each text with words."""
+def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Row and words of each text with words."""
     for first, data, offsets in text_blocks(pc.utf8_lower(column)):
         words = split_words(data, offsets, LETTERS)
         bounds = words.bounds()
-        h, begins = shingles(words, SEED_WORDS)
         for row in np.flatnonzero(np.diff(bounds)).tolist():
-            yield first + row, words.hash[bounds[row]: bounds[row + 1]], h[begins[row]: begins[row + 1]]
+            yield first + row, words.hash[bounds[row]: bounds[row + 1]]
 
 
-def benchmark_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
-    """The benchmark with its rare seeds, in blocks of about ``BLOCK_BYTES`` of text; one at least."""
+def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
+    """The benchmark in blocks of about ``BLOCK_BYTES`` of text; one at least."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    text = docs.select(F.col("text").cast("string").alias("text"))
     for i in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i)
-        block = Benchmark.of([(r["item_id"], r["text"]) for r in part.select("item_id", "text").collect()])
-
-        def count(batch: pa.RecordBatch, total: np.ndarray, block: Benchmark = block) -> None:
-            for _, _, h in _texts(batch.column("text")):
-                total[np.unique(block.hits(h)[1])] += 1
-
-        if len(block.seeds):
-            block.keep_rare(partition_sums(text, count, (len(block.seeds),), np.int64))
-        yield block
+        yield Benchmark.of([(r["item_id"], r["text"]) for r in part.select("item_id", "text").collect()])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -172,11 +177,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = None
-    for block in benchmark_blocks(docs, benchmark):
+    for block in benchmark_blocks(benchmark):
         def rows(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 out = [(batch.column("doc_id")[row].as_py(), block.ids[item], score, low, high)
-                       for row, words, h in _texts(batch.column("text")) for item, score, low, high in block.matches(words, *block.hits(h))]
+                       for row, words in _texts(batch.column("text")) for item, score, low, high in block.matches(words)]
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip(names, r, strict=True)) for r in out],
                     pa.schema(list(zip(names, (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()), strict=True))))
@@ -192,8 +197,8 @@ def holds_item(block: Benchmark) -> Column:
     @F.arrow_udf("boolean")
     def leaked(text: pa.Array) -> pa.Array:
         out = np.zeros(len(text), bool)
-        for row, words, h in _texts(text):
-            out[row] = next(block.matches(words, *block.hits(h)), None) is not None
+        for row, words in _texts(text):
+            out[row] = next(block.matches(words), None) is not None
         return pa.array(out)
 
     return leaked
@@ -202,7 +207,7 @@ def holds_item(block: Benchmark) -> Column:
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, unchanged."""
     kept = docs
-    for block in benchmark_blocks(docs, benchmark):
+    for block in benchmark_blocks(benchmark):
         kept = kept.where(~holds_item(block)(F.coalesce(F.col("text").cast("string"), F.lit(""))))
     return kept
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ecopulse.llm import (decontamination, exact_dedup, html_text, language, license_scan, mixing, personal_data, quality, sharding,
@@ -92,6 +93,36 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.without_benchmark(docs, items).count() == len(texts) - 2
 
 
+def test_every_copy_that_scores_enough_is_found(spark):
+    rng = random.Random(6)
+    item, long_item, filler = prose(rng, 40), prose(rng, 200), prose(rng, 400)
+    # Made-up edits: every fifth or third word changed, a word added after each, and a passage of a long item.
+    copies = [[w if i % 5 else "changed" for i, w in enumerate(item)], [w if i % 3 != 2 else "changed" for i, w in enumerate(item)],
+              [x for w in item for x in (w, "added")], long_item[60:140]]
+    texts = [" ".join(filler[:200] + copy + filler[200:]) for copy in copies] + [" ".join(filler)]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long_item))], "item_id bigint, text string")
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA)
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()) == [(0, 1), (1, 1), (2, 1), (3, 2)]
+    assert [r.doc_id for r in decontamination.without_benchmark(docs, items).collect()] == [4]
+
+
+def test_alignment_bound_misses_nothing():
+    """Against aligning every item with the whole text, on made-up texts of few different words."""
+    rng = random.Random(7)
+    items = [(i, " ".join(rng.choices(WORDS[:30], k=rng.choice((8, 12, 30, 120))))) for i in range(12)]
+    block = decontamination.Benchmark.of(items)
+    found = 0
+    for _ in range(150):
+        copy = [w for w in rng.choice(items)[1].split() for w in rng.choice(([w], [w], [w], [], [w, "added"], ["changed"]))]
+        text = " ".join(rng.choices(WORDS[:30], k=40) + copy + rng.choices(WORDS[:30], k=40))
+        (_, words), = decontamination._texts(pa.array([text]))
+        scores = [decontamination.align(own, words)[0] for own in block.words]
+        expected = {i: s / len(own) for i, (s, own) in enumerate(zip(scores, block.words, strict=True)) if s >= decontamination.needed_score(len(own))}
+        assert {i: score for i, score, _, _ in block.matches(words)} == expected
+        found += len(expected)
+    assert found > 50
+
+
 def test_personal_data_places(spark):
     text = "\U0001f600 a.b@c.example.org, 10.0.0.255 or 1.2.3.256; 4111 1111 1111 1111, 4111 1111 1111 1112 +1 (234) 555-7713. IBAN GB82 WEST 1234 5698 7654 32"
     rows = personal_data.find_personal_data(spark.createDataFrame(rows_of([text, None, "1 2 " * 50_000]), SCHEMA)).collect()
