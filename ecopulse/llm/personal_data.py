@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
 ACCEPTED = 0.5
+# Characters of an international bank account number, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -41,6 +48,18 @@ def mod_97(account: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, c: F.when(c == "", rest).otherwise(add(rest, c))) == 1
 
 
+def account_pattern() -> str:
+    """Account numbers of each country's own length, so that a word or number after one is not taken for its end.
+
+    Numbers of countries without a known length run as far as they can.
+    """
+    by_length = "|".join(f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                         for length, countries in ACCOUNT_LENGTHS.items())
+    known = "|".join(" ".join(ACCOUNT_LENGTHS.values()).split())
+    return (f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{by_length}|(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}})"
+            "(?![A-Za-z0-9])")
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data: how it is proposed, confirmed and supported by nearby words."""
@@ -65,7 +84,7 @@ KINDS = (
 )
 # Proposed beside the plain patterns above.
 FURTHER_KINDS = (
-    Kind("iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    Kind("iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", account_pattern(),
          mod_97, 0.9, "iban|account|bank|konto|compte|cuenta"),
     Kind("local_phone", r"(?i)phone|tel\b|call|mobile|fax", r"(?<![0-9+.-])\(?0?[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -][0-9]{3,4}(?![0-9.-])",
          lambda s: _digit_count(s, 9, 11), 0.3, "phone|tel|call|mobile|fax"),

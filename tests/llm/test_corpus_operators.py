@@ -132,6 +132,15 @@ def test_personal_data_places(spark):
     assert not any(rows[1][1:]) and not any(rows[2][1:])
 
 
+def test_account_numbers_end_at_their_countrys_length(spark):
+    # Account numbers published as examples of their format, in made-up bank details.
+    accounts = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    texts = [f"{a} {after}" for a in accounts for after in ("BIC WESTGB22", "2026 EUR", "DE89 3704 0044 0532 0130 00", "")]
+    rows = personal_data.find_personal_data(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.iban] for r in rows}
+    assert found == {i: [accounts[i // 4], *["DE89 3704 0044 0532 0130 00"] * (i % 4 == 2)] for i in range(len(texts))}
+
+
 def test_license_phrases_and_notices(spark):
     notice = license_scan.NOTICES[3][1].replace("any", "each")
     texts = ["Under the MIT-License, or the mit license.", "word " * 300 + notice, None, "commit license", "..."]
