@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ecopulse.llm.words import BASE, mixed, split_words, text_blocks
 
-# Shorter items are phrases that texts hold by chance.
+# Shorter items count only where they stand word for word.
 LEAST_WORDS = 8
 # A copy aligns half of the item's words, or a passage of fifty.
 LEAST_SHARE, PASSAGE_WORDS = 0.5, 50
@@ -29,6 +29,8 @@ MISMATCH, GAP = 0.5, 0.5
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
 
+# Scripts without spaces between words; each of their characters counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 LETTERS = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
@@ -46,14 +48,22 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def spaced(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, with spaces around each character of a script that has none between words."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), UNSPACED, r" \1 ")
+
+
 def needed_score(size: int) -> float:
     """The least alignment score that counts as a copy of an item of ``size`` words."""
-    return min(LEAST_SHARE * size, PASSAGE_WORDS)
+    return min(LEAST_SHARE * size, PASSAGE_WORDS) if size >= LEAST_WORDS else size
 
 
-def near_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word with the next one and with the one after that, and the place of the first word."""
-    pairs = [mixed(words[:-step] * np.uint64(BASE) + words[step:]) for step in (1, 2)]
+def near_pairs(words: np.ndarray, single: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word with the next one and with the one after that, and the place of the first word.
+
+    With ``single``, each word by itself is listed too, for items of one word.
+    """
+    pairs = [mixed(words[:-step] * np.uint64(BASE) + words[step:]) for step in (1, 2)] + [words] * single
     return np.concatenate(pairs), np.concatenate([np.arange(len(p)) for p in pairs])
 
 
@@ -68,7 +78,7 @@ class Benchmark:
     no more words of text than the item has and the score leaves room to add.
     """
 
-    ids: list[int]
+    ids: list[int | None]
     words: list[np.ndarray]
     pairs: np.ndarray
     first: np.ndarray  # where the items of each pair begin in ``holders``, with the total at the end
@@ -76,20 +86,21 @@ class Benchmark:
     least: np.ndarray  # close pairs that a copy of each item has at least
     span: np.ndarray  # words of text that a copy of each item takes at most
     filter: np.ndarray
+    single: bool  # whether any item is one word
 
     @staticmethod
-    def of(items: list[tuple[int, str]]) -> Benchmark:
-        """Items with equal words count once, under their smallest id."""
+    def of(items: list[tuple[int | None, str]]) -> Benchmark:
+        """Items with equal words count once, under their smallest id, or none if all lack one."""
         ids, own, seen = [], [], set()
-        for item_id, text in sorted((i, t) for i, t in items if i is not None and t):
-            for _, data, offsets in text_blocks(pc.utf8_lower(pa.array([text]))):
+        for item_id, text in sorted(((i, t) for i, t in items if t), key=lambda x: (x[0] is None, x[0] or 0, x[1])):
+            for _, data, offsets in text_blocks(spaced(pa.array([text]))):
                 words = split_words(data, offsets, LETTERS).hash
-                if len(words) < LEAST_WORDS or words.tobytes() in seen:
+                if not len(words) or words.tobytes() in seen:
                     continue
                 seen.add(words.tobytes())
                 ids.append(item_id)
                 own.append(words)
-        held = [np.unique(near_pairs(words)[0]) for words in own]
+        held = [np.unique(near_pairs(words, len(words) == 1)[0]) for words in own]
         pair = np.concatenate([np.zeros(0, np.uint64), *held])
         item = np.repeat(np.arange(len(own)), [len(h) for h in held])
         order = np.argsort(pair, kind="stable")
@@ -98,12 +109,13 @@ class Benchmark:
         bits[pairs & np.uint64(len(bits) - 1)] = True
         needed = [needed_score(len(words)) for words in own]
         return Benchmark(
-            ids, own, pairs, np.append(first, len(pair)), item[order], np.array([math.ceil(n - 1) for n in needed], np.int64),
-            np.array([len(w) + math.floor((len(w) - n) / GAP) for w, n in zip(own, needed, strict=True)], np.int64), bits)
+            ids, own, pairs, np.append(first, len(pair)), item[order], np.array([max(math.ceil(n - 1), 1) for n in needed], np.int64),
+            np.array([len(w) + math.floor((len(w) - n) / GAP) for w, n in zip(own, needed, strict=True)], np.int64), bits,
+            any(len(words) == 1 for words in own))
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items that share a near pair with a text, and the place of its first word there; each once, in order."""
-        h, at = near_pairs(words)
+        h, at = near_pairs(words, self.single)
         maybe = np.flatnonzero(self.filter[h & np.uint64(len(self.filter) - 1)])
         if not len(maybe):
             return maybe, maybe
@@ -153,7 +165,7 @@ class Benchmark:
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Row and words of each text with words."""
-    for first, data, offsets in text_blocks(pc.utf8_lower(column)):
+    for first, data, offsets in text_blocks(spaced(column)):
         words = split_words(data, offsets, LETTERS)
         bounds = words.bounds()
         for row in np.flatnonzero(np.diff(bounds)).tolist():
@@ -172,8 +184,10 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of text and benchmark item: doc_id, item_id, score, first_word and end_word of the passage.
 
-    Words are runs of letters and digits, in lower case.  Null and empty texts
-    match nothing, nor do items of fewer than ``LEAST_WORDS`` words.
+    Words are runs of letters and digits, in lower case, and single characters
+    of scripts without spaces.  Null and empty texts match nothing.  Items of
+    fewer than ``LEAST_WORDS`` words match where they stand word for word, and
+    items without an id are listed with a null one.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = None

@@ -106,6 +106,18 @@ def test_every_copy_that_scores_enough_is_found(spark):
     assert [r.doc_id for r in decontamination.without_benchmark(docs, items).collect()] == [4]
 
 
+def test_short_unspaced_and_unnamed_items_are_found(spark):
+    rng = random.Random(9)
+    unnamed = " ".join(prose(rng, 20))
+    # Made-up items: three words, one word, a Chinese sentence, and one without an id.
+    items = [(1, "Name three rivers"), (2, "Zugzwang?"), (3, "哪一条河流是世界上最长的河流"), (None, unnamed)]
+    texts = ["please name three rivers now", "in zugzwang", "请问哪一条河流是世界上最长的河流呢", f"so {unnamed} it is",
+             "name three long rivers", "three rivers", "一条河流"]
+    docs, items = spark.createDataFrame(rows_of(texts), SCHEMA), spark.createDataFrame(items, "item_id bigint, text string")
+    assert {r.doc_id: r.item_id for r in decontamination.contaminated(docs, items).collect()} == {0: 1, 1: 2, 2: 3, 3: None}
+    assert [r.doc_id for r in decontamination.without_benchmark(docs, items).orderBy("doc_id").collect()] == [4, 5, 6]
+
+
 def test_alignment_bound_misses_nothing():
     """Against aligning every item with the whole text, on made-up texts of few different words."""
     rng = random.Random(7)
