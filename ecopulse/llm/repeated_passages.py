@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecopulse.llm.storage import small_batches, stored
+from ecopulse.llm.storage import small_batches, stored, stored_result
 from ecopulse.llm.words import BASE, mixed, powers_for, text_blocks
 
 # Two unrelated numbers for every byte, for two independent hashes of one suffix.
@@ -197,7 +197,7 @@ def repeated_passages(docs: DataFrame, least: int = 400, keep_first: bool = True
         longs = "array<bigint>"
         texts = stored(docs.mapInArrow(_cut_texts(least), f"doc_id bigint, id bigint, digest bigint, n_bytes bigint, text_sha256 string, half {longs}, "
                                                           f"whole {longs}, times {longs}"), "runs")
-        known = stored(_known_runs(texts), "known-runs")
+        known = stored_result("known-runs", lambda: _known_runs(texts))
 
         # both joins read one shuffle of the texts
         of_text = docs.where(F.octet_length("text") >= least).select(*KEY, "text").join(known, KEY)

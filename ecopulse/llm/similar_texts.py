@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecopulse.llm.components import connected_components
-from ecopulse.llm.storage import small_batches, stored
+from ecopulse.llm.storage import small_batches, stored, stored_result
 from ecopulse.llm.sums import partition_sums
 from ecopulse.llm.words import mixed, shingles, split_words, text_blocks
 
@@ -149,15 +149,14 @@ def similar_texts(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFra
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     with small_batches(docs.sparkSession):
-        return _grouped(docs, words, percent)
+        return stored_result("similar-texts", lambda: _grouped(docs, words, percent))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     rows = stored(text_prefixes(docs, words, percent), "prefixes")
     # copies have one set, and are one node
-    classes = stored(rows.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("matches").alias("matches"), F.first("prefix").alias("prefix")), "classes")
-    links = _links(classes, docs, words, percent)
+    classes = stored(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "classes")
+    links = stored_result("links", lambda: _links(rows, classes, docs, words, percent))
     of_node = stored(connected_components(links), "components")
     named = (
         classes.select("node", "doc_id").join(of_node, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -172,7 +171,7 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     Of rows that repeat a doc_id and text one stays.  Rows without a doc_id, text or words all stay.
     """
-    groups = stored(similar_texts(docs, words, percent), "similar")
+    groups = similar_texts(docs, words, percent)
     dropped = groups.where("n_shingles > 0 AND doc_id != component_id").select(F.col("doc_id").alias("of_id"), "digest").distinct()
     text = F.col("text").cast("string")
     kept = docs.join(dropped, (docs["doc_id"] == F.col("of_id")) & (F.xxhash64(text) == F.col("digest")), "left_anti")
@@ -184,9 +183,11 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     return kept.join(several, again, "left_anti").unionByName(kept.join(several, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
-def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(rows: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes that connect all that are similar."""
-    postings = classes.select("node", "size", "matches", F.posexplode("prefix").alias("place", "token"))
+    sets = rows.where("node IS NOT NULL").groupBy("node").agg(
+        F.first("n_shingles").alias("size"), F.first("matches").alias("matches"), F.first("prefix").alias("prefix"))
+    postings = sets.select("node", "size", "matches", F.posexplode("prefix").alias("place", "token"))
     tokens = postings.groupBy("token").count().where("count > 1").select("token")
     members = stored(postings.join(tokens, "token").withColumn("nth", F.col("place") + 1), "members")
 
@@ -225,18 +226,34 @@ def _across_components(placed: DataFrame, percent: int) -> DataFrame:
     def band(size: Column) -> Column:
         return F.floor(F.log(size.cast("double")) / math.log(SIZE_BAND) + 1e-9)
 
-    size, place, matches = F.col("size"), F.col("place"), F.least("matches", "nth")
-    small = placed.where(_within(size, size, place, matches, percent)).withColumn("band", band(size)).select(
-        "token", "band", *[F.col(c).alias(f"p_{c}") for c in ("component", "node", "size", "matches", "place", "nth")])
+    size, place = F.col("size"), F.col("place")
     least = F.ceil(size * percent / 100 - 1e-9)
-    large = placed.withColumn("band", F.explode(F.sequence(band(least), band(size)))).where(
-        _within(size, F.greatest(F.floor(F.pow(F.lit(SIZE_BAND), F.col("band"))), least), place, matches, percent))
-    met = (
-        large.select("token", "band", "component").distinct()
-        .join(small.select("token", "band", "p_component").distinct(), ["token", "band"]).where("component != p_component")
-    )
-    return met.join(small, ["token", "band", "p_component"]).join(large, ["token", "band", "component"]).where(
-        F.struct("p_size", "p_node") < F.struct("size", "node"))
+    # the least size of a partner: the smaller text's own, or what the band allows
+    small = placed.withColumn("partner", size).withColumn("band", band(size))
+    large = placed.withColumn("band", F.explode(F.sequence(band(least), band(size)))).withColumn(
+        "partner", F.greatest(F.floor(F.pow(F.lit(SIZE_BAND), F.col("band"))), least))
+    small, large = (side.where(_within(size, F.col("partner"), place, F.least("matches", "nth"), percent)) for side in (small, large))
+
+    members = placed.groupBy("component").agg(F.count("*").alias("members"))
+    met = large.select("token", "band", "component").distinct().join(small.select("token", "band", F.col("component").alias("p_component")).distinct(), ["token", "band"])
+    met = stored(met.where("component != p_component").join(members, "component").join(
+        members.select(F.col("component").alias("p_component"), F.col("members").alias("p_members")), "p_component"), "met-components")
+
+    def texts(side: DataFrame, prefix: str) -> DataFrame:
+        return side.select("token", "band", *[F.col(c).alias(prefix + c) for c in ("component", "node", "size", "matches", "place", "nth", "partner")])
+
+    def sharing(side: DataFrame, prefix: str, other: str) -> DataFrame:
+        """Drop texts that lack too many of their first shingles among those of the whole other component."""
+        shared = F.dense_rank().over(Window.partitionBy(prefix + "node", other + "component").orderBy(prefix + "place"))
+        return side.withColumn(prefix + "nth", F.least(prefix + "nth", shared)).where(
+            _within(F.col(prefix + "size"), F.col(prefix + "partner"), F.col(prefix + "place"), F.least(prefix + "matches", prefix + "nth"), percent))
+
+    # the component with fewer members goes first, so that a large one only meets those texts that can be like one of its own
+    key, p_key = ["token", "band", "component"], ["token", "band", "p_component"]
+    columns = ["component", "node", "size", "matches", "place", "nth", "p_component", "p_node", "p_size", "p_matches", "p_place", "p_nth", "token"]
+    by_large = sharing(met.where("members <= p_members").join(texts(large, ""), key), "", "p_").join(texts(small, "p_"), p_key)
+    by_small = sharing(met.where("members > p_members").join(texts(small, "p_"), p_key), "p_", "").join(texts(large, ""), key)
+    return by_large.select(columns).unionByName(by_small.select(columns)).where(F.struct("p_size", "p_node") < F.struct("size", "node"))
 
 
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
