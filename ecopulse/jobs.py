@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ecopulse.plans import (accounts, acquisition, activation, content, engagement, graph, health, models,
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, graph, health, journeys, models,
                            notifications, profiles, quality, report_run, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
 from ecopulse.sources import curated
@@ -240,6 +240,22 @@ def template_fatigue(spark: SparkSession, folder: str) -> DataFrame:
     return notifications.template_fatigue(_t(spark, folder))
 
 
+def notification_open_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return notifications.notification_open_curve(_t(spark, folder))
+
+
+def signup_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.signup_attribution(_t(spark, folder))
+
+
+def referrer_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.referrer_removal_effect(_t(spark, folder))
+
+
+def resource_signup_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.resource_signup_paths(_t(spark, folder))
+
+
 def notification_load(spark: SparkSession, folder: str) -> DataFrame:
     return notifications.notification_load(_t(spark, folder))
 

@@ -142,3 +142,19 @@ def preceding_count(anchors: DataFrame, events: DataFrame, key: str, anchor_ts:
     too_early = F.coalesce(F.sum("_f").over(up_to.rangeBetween(Window.unboundedPreceding, -span_us - 1)), F.lit(0))
     out = stacked.withColumn(name, (earlier - too_early).cast("bigint")).where(F.col("_anchor"))
     return out.drop("_us", "_b", "_f", "_anchor")
+
+
+def next_time(events: DataFrame, key: str, ts: str, marked: Column, name: str, bucket: timedelta = timedelta(days=1)) -> DataFrame:
+    """Add ``name``: the time of the key's next event after this one (at a later instant) for which ``marked`` holds.
+
+    Within a ``(key, time bucket)`` partition a running minimum from the end
+    finds it; past the last one of a bucket, the first one of the key's later
+    buckets counts, from one aggregate row per bucket.
+    """
+    rows = events.withColumn("_us", _micros(F.col(ts))).withColumn("_m", F.when(marked, F.col(ts)))
+    rows = rows.withColumn("_b", F.floor(F.col("_us") / F.lit(_us(bucket)))).withColumn("_back", -F.col("_us"))
+    firsts = rows.groupBy(key, "_b").agg(F.min("_m").alias("_first"))
+    later = Window.partitionBy(key).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.join(firsts.select(key, "_b", F.min("_first").over(later).alias("_carry")), [key, "_b"])
+    ahead = Window.partitionBy(key, "_b").orderBy("_back").rangeBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn(name, F.coalesce(F.min("_m").over(ahead), F.col("_carry"))).select(*events.columns, name)

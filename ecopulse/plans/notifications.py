@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecopulse.functions.metrics import pct, ratio
-from ecopulse.functions.periods import DEFAULT_PERIOD, Period, between_instants, in_period, week_start
+from ecopulse.functions.periods import DEFAULT_PERIOD, Period, between_instants, in_period, ts_lit, week_start
 from ecopulse.operators.dimensions import live_user_ids, memberships
 from ecopulse.operators.sessions import followed_within, preceding_count
 from ecopulse.sources.tables import Tables
@@ -109,3 +109,25 @@ def notification_load(t: Tables, first_week: date = date(2025, 12, 1), last_week
         F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("recipients"),
         F.max("n").alias("max_per_recipient"), F.count_if(F.col("n") >= heavy).alias("heavy_recipients"))
     return (out.withColumn("mean_per_recipient", ratio("deliveries", "recipients", 2)).orderBy("week"))
+
+
+def notification_open_curve(t: Tables, until: datetime = datetime(2026, 3, 10)) -> DataFrame:
+    """Share of deliveries opened within each number of hours, per template (the Kaplan-Meier estimate).
+
+    A delivery is opened at its first opening or click at or after sending; events
+    dated earlier come from wrong clocks.  One that is still unopened at ``until``,
+    where the log ends, counts for the hours up to then and no longer, so recent
+    deliveries do not lower the share.  Deliveries to deleted accounts are left out.
+    """
+    deleted = t["users"].where(F.col("deleted_at").isNotNull()).select(F.col("id").alias("user_id"))
+    sent = t["notification_user"].where((F.col("sent_at") < ts_lit(until)) & F.col("template").isNotNull()).join(deleted, "user_id", "left_anti")
+    events = t["notification_events"].where(F.col("event_type").isin("opened", "clicked") & (F.col("occurred_at") < ts_lit(until)))
+    opened = sent.select("id", "template", "sent_at").join(
+        events.select("delivery_id", "occurred_at"), (F.col("id") == F.col("delivery_id")) & (F.col("occurred_at") >= F.col("sent_at")), "left")
+    opened = opened.groupBy("id", "template", "sent_at").agg(F.min("occurred_at").alias("opened_at"))
+    hours = F.timestamp_diff("HOUR", F.col("sent_at"), F.coalesce("opened_at", ts_lit(until)))
+    by_hour = opened.groupBy("template", hours.alias("hour")).agg(F.count(F.lit(1)).alias("n"), F.count("opened_at").alias("opened"))
+    at_risk = F.sum("n").over(Window.partitionBy("template").orderBy(F.desc("hour")))
+    curve = by_hour.withColumn("at_risk", at_risk).where("opened > 0")
+    unopened = F.product(1 - F.col("opened") / F.col("at_risk")).over(Window.partitionBy("template").orderBy("hour"))
+    return curve.select("template", "hour", "at_risk", "opened", (1 - unopened).alias("opened_share")).orderBy("template", "hour")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ecopulse.sources.tables import NOT_NULL, TABLE_SCHEMAS, Tables
 from ecopulse.plans.content import RESOURCE_TYPES
 
-PROFILED_TABLES = list(TABLE_SCHEMAS)
+# The tables behind the period reports; the two event logs are read by few jobs and would double the cost.
+PROFILED_TABLES = [name for name in TABLE_SCHEMAS if name not in ("page_views", "notification_events")]
 
 # Every link child.column -> parent.id between the platform tables.
 USER_LINKS = [("users_ecosystems", "user_id"), ("users_stakeholder_groups_profile", "user_id"),

@@ -32,6 +32,9 @@ TABLE_SCHEMAS: dict[str, str] = {
                              "created_at timestamp_ntz"),
     "notification_user": ("id bigint, notification_id bigint, template string, user_id bigint, "
                           "sent_at timestamp_ntz"),
+    "page_views": ("id bigint, visitor_id bigint, user_id bigint, ecosystem_id bigint, path string, referrer string, "
+                   "viewed_at timestamp_ntz"),
+    "notification_events": "id bigint, delivery_id bigint, event_type string, occurred_at timestamp_ntz",
 }
 
 # Columns each table promises never to hold NULL; the first one is the key
@@ -49,6 +52,8 @@ NOT_NULL: dict[str, tuple[str, ...]] = {
     "bookmarks": ("entity_id", "entity_type", "created_at"),
     "track_search_results": ("created_at",),
     "notification_user": ("id", "notification_id"),
+    "page_views": ("id", "path", "viewed_at"),
+    "notification_events": ("id", "delivery_id", "event_type", "occurred_at"),
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 TABLES = ["ecosystem", "users", "users_ecosystems", "users_stakeholder_groups_profile", "track_visitors",
           "user_actions", "platform_entities", "resources", "resources_ecosystems", "bookmarks",
-          "track_search_results", "notification_user"]
+          "track_search_results", "notification_user", "page_views", "notification_events"]
 
 _SPARK_TO_DUCK = {
     "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "date": "DATE",
