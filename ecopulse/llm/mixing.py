@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ecopulse.llm.storage import stored
+from ecopulse.llm.storage import stored, stored_result
 
 BLANKS = r"[\x20\x09-\x0D]+"
 KEY_BINS = 4096
@@ -60,6 +60,13 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = (5, 2, 1), max_
     )
 
 
+def sampling_key(seed: int) -> Column:
+    """Exponential key of a row with ``draw`` and ``quality``; the same document draws the same number in every run."""
+    # 53 random bits in (0, 1)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.col("draw"), F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(2**53))
+    return -F.log(uniform) / F.col("quality")
+
+
 def sample_to_targets(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, seed: int = 7) -> DataFrame:
     """Decide how often each document enters the mix.
 
@@ -73,10 +80,8 @@ def sample_to_targets(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max
     the source nearer to its target.  Ties in the key are broken by doc_id.
     Empty documents are taken with every complete epoch and add no words.
     """
-    # 53 random bits in (0, 1): the same document draws the same number in every run
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.col("draw"), F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(2**53))
     keyed = stored(
-        docs.select("doc_id", "source", "size", "draw", (-F.log(uniform) / F.col("quality")).alias("key"))
+        docs.select("doc_id", "source", "size", "draw", sampling_key(seed).alias("key"))
         # 1 - exp(-key) grows with the key and spreads exponential keys evenly
         .withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * KEY_BINS).cast("int")),
         "mix-keys",
@@ -102,7 +107,8 @@ def sample_to_targets(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max
     extra = F.when(edge, F.col("ahead") + F.col("size") / 2 <= F.col("rest")).otherwise(F.col("before") < F.col("rest"))
     copies = F.least(F.col("epochs") + extra.cast("long"), F.lit(max_epochs)).cast("long")
     return whole.unionByName(cut).select("doc_id", "source", "size", "draw", F.col("source_size").cast("long").alias("source_size"),
-                                         "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+                                         "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"),
+                                         "key", F.col("epochs").cast("long").alias("epochs"))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -118,19 +124,38 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sample_to_targets(measured(docs)).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
-def mixed_corpus(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3) -> DataFrame:
+def _last_taken(docs: DataFrame, weights: Sequence[float], max_epochs: int, seed: int) -> DataFrame:
+    """Per source: complete epochs, the place of the last document taken once more, and how many equal rows at it are taken."""
+    place = F.struct("key", "doc_id", "draw")
+    sampled = stored(sample_to_targets(measured(docs), weights, max_epochs, seed).select(
+        "source", "epochs", place.alias("place"), (F.col("copies") > F.col("epochs")).alias("more")), "mix-sample")
+    last = sampled.groupBy("source").agg(F.max("epochs").alias("epochs"), F.max(F.when(F.col("more"), F.col("place"))).alias("last"))
+    last = last.select(F.col("source").alias("of_source"), F.col("epochs").alias("of_epochs"), "last")
+    at = sampled.join(last, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("place") == F.col("last"))).groupBy("source").agg(
+        F.count("*").alias("equal"), F.count_if("more").alias("equal_taken")).withColumnRenamed("source", "at_source")
+    return last.join(at, F.col("of_source").eqNullSafe(F.col("at_source")), "left").drop("at_source")
+
+
+def mixed_corpus(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, seed: int = 7) -> DataFrame:
     """The rows of ``docs``, each repeated as often as the mix takes it, with the same columns.
 
-    Rows that agree in doc_id and text are taken equally often, as the most
-    taken of them.
+    Within a source, documents are taken in the order of their keys.  So the last
+    one taken decides for all others, and texts need not move: one row per source
+    goes to them.  Only where rows that repeat an id and text lie at that edge
+    are they numbered, so that no more of them are taken than fit.
     """
-    taken = stored(
-        sample_to_targets(measured(docs), weights, max_epochs).groupBy("draw").agg(F.max("copies").alias("copies"))
-        .where("copies > 0").select(F.col("draw").alias("mix_draw"), F.col("copies").alias("mix_copies")), "mix-taken")
+    last = stored_result("mix-last", lambda: _last_taken(docs, weights, max_epochs, seed))
     names = docs.columns
-    return (
-        docs.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("doc"), F.xxhash64("doc_id", "text").alias("draw"))
-        .join(taken, F.col("draw") == F.col("mix_draw"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-        .select(*[F.col("doc")[n].alias(n) for n in names])
+    place = F.struct("key", "doc_id", "draw")
+    rows = (
+        docs.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("doc"), F.col("doc_id"), "source", lexical_variety(F.col("text")).alias("quality"),
+                    F.xxhash64("doc_id", "text").alias("draw"))
+        .withColumn("key", sampling_key(seed)).join(last, F.col("source").eqNullSafe(F.col("of_source")))
     )
+    at_edge = F.coalesce((place == F.col("last")) & (F.col("equal") > F.col("equal_taken")), F.lit(False))
+    taken = rows.withColumn("more", F.coalesce(place <= F.col("last"), F.lit(False)))
+    if not last.where("equal > equal_taken").isEmpty():
+        nth = F.row_number().over(Window.partitionBy("source").orderBy("draw"))
+        taken = taken.where(~at_edge).unionByName(rows.where(at_edge).withColumn("more", nth <= F.col("equal_taken")))
+    copies = (F.col("of_epochs") + F.col("more").cast("long")).cast("int")
+    return taken.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(*[F.col("doc")[n].alias(n) for n in names])

@@ -172,15 +172,15 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     Of rows that repeat a doc_id and text one stays.  Rows without a doc_id, text or words all stay.
     """
     groups = similar_texts(docs, words, percent)
-    dropped = groups.where("n_shingles > 0 AND doc_id != component_id").select(F.col("doc_id").alias("of_id"), "digest").distinct()
-    text = F.col("text").cast("string")
-    kept = docs.join(dropped, (docs["doc_id"] == F.col("of_id")) & (F.xxhash64(text) == F.col("digest")), "left_anti")
-    repeated = groups.where("n_shingles > 0 AND doc_id = component_id").groupBy("doc_id", "digest").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    several = repeated.select(F.col("doc_id").alias("of_id"), "digest")
-    again = (kept["doc_id"] == F.col("of_id")) & (F.xxhash64(text) == F.col("digest"))
-    return kept.join(several, again, "left_anti").unionByName(kept.join(several, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    names = docs.columns
+    rows = docs.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                       F.xxhash64(F.col("text").cast("string")).alias("digest"))
+    kept = rows.join(groups.where("n_shingles > 0 AND doc_id != component_id").select("doc_id", "digest").distinct(), ["doc_id", "digest"], "left_anti")
+    repeated = stored(groups.where("n_shingles > 0 AND doc_id = component_id").groupBy("doc_id", "digest").count().where("count > 1"), "repeated")
+    if not repeated.isEmpty():
+        again = ["doc_id", "digest"]
+        kept = kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(again))
+    return kept.select(*[F.col("doc")[n].alias(n) for n in names])
 
 
 def _links(rows: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
