@@ -5,6 +5,12 @@ two share so many pairs of nearby words that the alignment could reach the
 wanted score.  That bound is exact, so no copy that scores enough is missed.
 The benchmark is broadcast in blocks of bounded size, so texts stay where they
 are and nothing is shuffled.
+
+A phrase that every other text holds is no copy, however much of a short item it
+makes up.  So words also count by their rarity in the corpus, as in the cosine of
+tf-idf vectors, and a copy must hold as large a share of an item's rarity as of its
+words.  Copies of the item raise the counts of all its words alike, which leaves
+these shares as they are.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecopulse.llm.sums import partition_sums
 from ecopulse.llm.words import BASE, mixed, split_words, text_blocks
 
 # Shorter items count only where they stand word for word.
@@ -28,6 +35,8 @@ LEAST_SHARE, PASSAGE_WORDS = 0.5, 50
 MISMATCH, GAP = 0.5, 0.5
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
+COUNT_BITS = 20
+ALL_ALIKE = np.zeros(1 << COUNT_BITS, np.int64)
 
 # Scripts without spaces between words; each of their characters counts as a word.
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -87,9 +96,10 @@ class Benchmark:
     span: np.ndarray  # words of text that a copy of each item takes at most
     filter: np.ndarray
     single: bool  # whether any item is one word
+    rarity: list[np.ndarray]  # what share of each item's rarity each of its words has
 
     @staticmethod
-    def of(items: list[tuple[int | None, str]]) -> Benchmark:
+    def of(items: list[tuple[int | None, str]], counts: np.ndarray = ALL_ALIKE) -> Benchmark:
         """Items with equal words count once, under their smallest id, or none if all lack one."""
         ids, own, seen = [], [], set()
         for item_id, text in sorted(((i, t) for i, t in items if t), key=lambda x: (x[0] is None, x[0] or 0, x[1])):
@@ -111,7 +121,7 @@ class Benchmark:
         return Benchmark(
             ids, own, pairs, np.append(first, len(pair)), item[order], np.array([max(math.ceil(n - 1), 1) for n in needed], np.int64),
             np.array([len(w) + math.floor((len(w) - n) / GAP) for w, n in zip(own, needed, strict=True)], np.int64), bits,
-            any(len(words) == 1 for words in own))
+            any(len(words) == 1 for words in own), [rarity(words, counts) for words in own])
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items that share a near pair with a text, and the place of its first word there; each once, in order."""
@@ -156,7 +166,7 @@ class Benchmark:
                 part = words[low:high]
                 if np.isin(own, part).sum() >= needed:  # no alignment can score more
                     score, end = align(own, part)
-                    if score >= needed and score > best[0]:
+                    if score >= needed and score > best[0] and self.rarity[item][np.isin(own, part)].sum() * len(own) >= needed - 1e-6:
                         best = (score, low, low + end)
             if best[0]:
                 _, length = align(own[::-1], words[best[1]: best[2]][::-1])
@@ -172,13 +182,33 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield first + row, words.hash[bounds[row]: bounds[row + 1]]
 
 
-def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
-    """The benchmark in blocks of about ``BLOCK_BYTES`` of text; one at least."""
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """How often the words of all texts fall into each of a fixed number of cells."""
+    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for _, data, offsets in text_blocks(spaced(batch.column("text"))):
+            np.add.at(total, _cell(split_words(data, offsets, LETTERS).hash), 1)
+
+    return partition_sums(docs.select(F.col("text").cast("string").alias("text")), add, (1 << COUNT_BITS,), np.int64)
+
+
+def _cell(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
+
+
+def rarity(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Squared log of how rare each word is, as a share of the sum over the item."""
+    rare = np.log((counts.sum() + 2) / (counts[_cell(words)] + 1)) ** 2
+    return rare / rare.sum()
+
+
+def benchmark_blocks(benchmark: DataFrame, docs: DataFrame) -> Iterator[Benchmark]:
+    """The benchmark in blocks of about ``BLOCK_BYTES`` of text, one at least, weighed by the words of ``docs``."""
+    counts = word_counts(docs)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     for i in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i)
-        yield Benchmark.of([(r["item_id"], r["text"]) for r in part.select("item_id", "text").collect()])
+        yield Benchmark.of([(r["item_id"], r["text"]) for r in part.select("item_id", "text").collect()], counts)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -191,7 +221,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = None
-    for block in benchmark_blocks(benchmark):
+    for block in benchmark_blocks(benchmark, docs):
         def rows(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 out = [(batch.column("doc_id")[row].as_py(), block.ids[item], score, low, high)
@@ -221,7 +251,7 @@ def holds_item(block: Benchmark) -> Column:
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, unchanged."""
     kept = docs
-    for block in benchmark_blocks(benchmark):
+    for block in benchmark_blocks(benchmark, docs):
         kept = kept.where(~holds_item(block)(F.coalesce(F.col("text").cast("string"), F.lit(""))))
     return kept
 

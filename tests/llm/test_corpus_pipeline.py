@@ -48,3 +48,17 @@ def test_empty_table_passes_all_steps_but_the_learned_one(spark):
     kept = mixing.mixed_corpus(corpus_pipeline.decontamination.without_benchmark(similar_texts.one_of_each(docs), benchmark))
     assert kept.count() == 0
     assert corpus_pipeline.assign_shards(spark, kept, "").count() == 0
+
+
+def test_common_question_phrases_are_no_copies(spark):
+    rng = random.Random(6)
+    phrases = ["what is the name of the", "how many of the", "in which year did the", "is it in the"]
+    rare = [a + b for a in ("zor", "mik", "pelt", "qua", "dru") for b in ("an", "ile", "osk", "ume", "ett", "yra")]
+    filler = [" ".join(f"{rng.choice(phrases)} {rng.choice(rare)}" for _ in range(30)) for _ in range(60)]
+    questions = ["What is the name of the largest river in Europe?", "In which year did the first railway of Bavaria open?", "How many of the old bridges in Prague are closed?"]
+    clean = ["He had forgotten what is the name of the street", "Nobody knew in which year did the others of his family move", "She asked how many of the people in the room stay"]
+    copies = ["Quiz: what is the name of the largest river in all Europe?", "in which year did the first railway of Bavaria start?"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id bigint, text string")
+    docs = spark.createDataFrame(list(enumerate(clean + copies + filler)), "doc_id bigint, text string")
+    found = corpus_pipeline.decontamination.contaminated(docs, benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(3, 0), (4, 1)]
