@@ -1,10 +1,11 @@
 """Extract the main text of web pages with a graphical model on the DOM tree.
 
-Every element is content or not.  Its own looks (tag, names, text length, links)
-give one piece of evidence; the state of its parent gives the other.  Sum-product
-messages passed up and down the tree turn both into the probability that the
-element is content.  Both kinds of potentials are trained on pages whose markup
-names the article, and then serve pages that don't.
+Every element is content, frame (menus, notices, comments and the like) or neither.
+Its own looks (tag, names, text length, links) give one piece of evidence; the
+state of its parent gives the other: all that lies in a frame is frame, however
+much it reads like an article.  Sum-product messages passed up and down the tree
+turn both into the probability that the element is content.  The potentials are
+trained on pages whose markup names the article, and then serve pages that don't.
 """
 
 from __future__ import annotations
@@ -43,6 +44,15 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
 
+# Chance that an element is no frame although its tag, or a name or a clearer tag, says so; it may wrap the whole page.
+WRAPS, WRAPS_DESPITE_NAME = 0.05, 0.001
+WRAPPER_TAGS = frozenset(["form", "header"])
+# Chance that such an element stands inside a frame, as comments do in articles of their own.
+FRAMED = {"main": 0.0, "article": 0.01}
+
+# Lists and tables belong to the article that holds them, whatever they look like, and say nothing about it.
+PARTS = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr td th".split())
+
 FEATURES = ("bias", "article or main", "frame tag", "frame name", "content name", "heading or paragraph", "list", "text length", "links", "sentences")
 # Weights before training; markup that no training page shows keeps them.
 PRIOR = np.array([-0.5, 5.0, -5.0, -5.0, 1.0, 0.5, -0.5, 0.5, -3.0, 0.5])
@@ -141,13 +151,20 @@ class Page:
         x[:, 8] = np.minimum(x[:, 8], 1)
         return x
 
-    def marked_content(self) -> np.ndarray | None:
-        """Which elements the markup itself calls content; None if it names no article."""
+    def frame_odds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of each element to begin no frame, and to lie within one."""
+        named = np.array([bool(n and FRAME_NAMES.search(n)) for n in self.names])
+        begins = [1.0 if t not in FRAME_TAGS else WRAPS if t in WRAPPER_TAGS else WRAPS_DESPITE_NAME for t in self.tag]
+        within = [1.0 if n else FRAMED.get(t, 1.0) for t, n in zip(self.tag, named.tolist(), strict=True)]
+        return np.where(named, WRAPS_DESPITE_NAME, begins), np.array(within)
+
+    def marked_content(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """Which elements the markup itself calls content, and which are frame; None if it names no article."""
         inside, framed = np.zeros(len(self.tag), bool), np.zeros(len(self.tag), bool)
         for i in range(1, len(self.tag)):
             framed[i] = framed[self.parent[i]] or self.tag[i] in FRAME_TAGS or bool(FRAME_NAMES.search(self.names[i]))
             inside[i] = inside[self.parent[i]] or self.tag[i] in ("article", "main")
-        return inside & ~framed if inside.any() else None
+        return (inside & ~framed, framed) if inside.any() else None
 
 
 class ContentModel:
@@ -161,23 +178,35 @@ class ContentModel:
     def marginals(self, page: Page) -> np.ndarray:
         """Probability that each element is content, by one pass up and one pass down the tree."""
         evidence = np.exp(np.clip(page.features() @ self.weights, -30, 30))
-        up = [(1 / (1 + e), e / (1 + e)) for e in evidence.tolist()]
+        plain, within = (odds.tolist() for odds in page.frame_odds())
+        up = [(1 / (1 + e), e / (1 + e), w) for e, w in zip(evidence.tolist(), within, strict=True)]
         (stay, enter), (leave, keep) = self.follows.tolist()
-        message = [(1.0, 1.0)] * len(up)
+        message = [(1.0, 1.0, 1.0)] * len(up)
         for i in range(len(up) - 1, 0, -1):  # children come after their parents
-            no, yes = up[i]
-            to_no, to_yes = stay * no + enter * yes, leave * no + keep * yes
-            message[i] = (to_no, to_yes)
+            no, yes, frame = up[i]
+            free, framed = plain[i], (1 - plain[i]) * frame
+            as_content = no + yes if page.tag[i] in PARTS else leave * no + keep * yes
+            as_other = no + yes if page.tag[i] in PARTS else stay * no + enter * yes
+            to = (free * as_other + framed, free * as_content + framed, frame)
+            message[i] = to = tuple(x / max(to) for x in to)
             p = page.parent[i]
-            a, b = up[p][0] * to_no, up[p][1] * to_yes
-            up[p] = (a / (a + b), b / (a + b))
-        belief = [up[0][1]] + [0.0] * (len(up) - 1)
+            joint = [x * y for x, y in zip(up[p], to, strict=True)]
+            total = sum(joint)
+            up[p] = tuple(x / total for x in joint)
+        no, yes, _ = up[0]
+        belief = [(no / (no + yes), yes / (no + yes), 0.0)] + [(0.0, 0.0, 0.0)] * (len(up) - 1)
         for i in range(1, len(up)):
-            above = belief[page.parent[i]]
-            no, yes = (1 - above) / message[i][0], above / message[i][1]  # without what this element told its parent
-            a, b = up[i][0] * (no * stay + yes * leave), up[i][1] * (no * enter + yes * keep)
-            belief[i] = b / (a + b)
-        return np.array(belief)
+            # what is known of the parent without what this element told it
+            other, content, frame = (x / m if m else 0.0 for x, m in zip(belief[page.parent[i]], message[i], strict=True))
+            free, (no, yes, within_frame) = plain[i], up[i]
+            if page.tag[i] in PARTS:
+                own = (other * stay * no, other * enter * yes + content * (no + yes))
+            else:
+                own = (no * (other * stay + content * leave), yes * (other * enter + content * keep))
+            joint = (free * own[0], free * own[1], within_frame * ((1 - free) * (other + content) + frame))
+            total = sum(joint)
+            belief[i] = tuple(x / total for x in joint)
+        return np.array([b[1] for b in belief])
 
     def text(self, source: str | None) -> str:
         """Main text: blocks in page order, joined by an empty line; empty for null, empty and all-frame pages."""
@@ -193,12 +222,14 @@ def fit_content(pages: list[str], steps: int = 300, rate: float = 0.5, hold: flo
     x, y, pairs = [], [], np.array([[9.0, 1.0], [0.5, 9.5]])
     for source in pages:
         page = Page(source or "")
-        truth = page.marked_content()
-        if truth is None:
+        marked = page.marked_content()
+        if marked is None:
             continue
-        x.append(page.features())
-        y.append(truth)
-        np.add.at(pairs, (truth[np.array(page.parent[1:], int)].astype(int), truth[1:].astype(int)), 1)
+        truth, framed = marked
+        x.append(page.features()[~framed])
+        y.append(truth[~framed])
+        free = np.flatnonzero(~framed[1:]) + 1
+        np.add.at(pairs, (truth[np.array(page.parent, int)[free]].astype(int), truth[free].astype(int)), 1)
     if not x:
         return ContentModel()
     x, y, weights = np.vstack(x), np.concatenate(y).astype(float), PRIOR.copy()

@@ -97,7 +97,7 @@ def phrase_places(text: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     # " w0 w1 ... ": the number of spaces ahead of a match is the number of its first word
     line = F.concat(F.lit(" "), F.regexp_replace(F.regexp_replace(
-        F.translate(text, upper, upper.lower()), SEPARATORS, " "), "^ | $", ""), F.lit(" "))
+        F.translate(text, upper, upper.lower()), SEPARATORS, " "), r"^ | \z", ""), F.lit(" "))
 
     def places(phrase: str) -> Column:
         pieces = F.split(line, f" {phrase}(?= )", -1)
