@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ecopulse.functions.periods import DEFAULT_AS_OF, Period
 from ecopulse.plans import (accounts, acquisition, activation, content, engagement, graph, health, journeys, models,
                            notifications, profiles, quality, report_run, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
@@ -21,6 +22,7 @@ from ecopulse.sources.tables import Tables
 from ecopulse.sources.versions import listed
 from ecopulse.streaming import actions as stream_actions
 from ecopulse.streaming import events as stream_events
+from ecopulse.streaming import reminders
 
 ACTIONS_DDL = ("id bigint, user_id bigint, ecosystem_id bigint, action string, created_at timestamp_ntz, "
                "day date")
@@ -220,6 +222,10 @@ def search_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_recovery(_t(spark, folder))
 
 
+def search_failure_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_failure_shifts(_t(spark, folder))
+
+
 def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_sessions(_t(spark, folder))
 
@@ -333,6 +339,13 @@ def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_daily_active_users(_t(spark, folder))
 
 
+def active_users_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores daily summaries of the action log in a new table and answers every span of months from October 2025 to February 2026."""
+    t = _t(spark, folder)
+    daily = curated.update_daily_users(t["user_actions"], t["ecosystem"], _run_folder(spark, "daily_users"))
+    return sketches.active_users_any_period(daily, t["ecosystem"], sketches.month_spans(Period.month(2025, 10), 5))
+
+
 def approx_searchers_per_query(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_searchers_per_query(_t(spark, folder))
 
@@ -432,6 +445,16 @@ def stream_notification_delivery_counts(spark: SparkSession, folder: str) -> Dat
                           "template string, hour_start timestamp_ntz, deliveries bigint, recipients bigint")
 
 
+def stream_unopened_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the delivery and opening logs into a new list of unopened notifications, closed at the end of the logs."""
+    run = _run_folder(spark, "stream_unopened_notifications")
+    deliveries = stream_actions.extract_stream(spark, folder, "notification_user")
+    events = stream_actions.extract_stream(spark, folder, "notification_events")
+    _await(reminders.start_unopened_notifications(deliveries, events, f"{run}/reminders", f"{run}/checkpoint"))
+    reminders.close_days(spark, f"{run}/reminders", now=Period(DEFAULT_AS_OF, DEFAULT_AS_OF).hi)
+    return reminders.unopened_notifications(spark, f"{run}/reminders")
+
+
 def resource_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.resource_influence_rank(_t(spark, folder))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from ecopulse.functions.text import non_blank, search_term
 from ecopulse.operators.calendar import per_row
 from ecopulse.operators.dimensions import ecosystems, without_deleted_users
 from ecopulse.operators.ranking import top_k
+from ecopulse.operators.segments import steady_runs
 from ecopulse.operators.sessions import followed_within, gap_sessions
 from ecopulse.plans.content import resource_bookmarks
 from ecopulse.sources.tables import Tables
@@ -255,3 +257,28 @@ def related_search_terms(t: Tables, period: Period = DEFAULT_PERIOD, within: tim
              .select("query", "related_query", "created_by").distinct())
     return (pairs.groupBy("query", "related_query").agg(F.count(F.lit(1)).alias("users"))
             .where(F.col("users") >= min_users).orderBy(F.desc("users"), "query", "related_query"))
+
+
+def _failure_runs(days: pd.DataFrame) -> pd.DataFrame:
+    """Runs of days with a steady share of failed searches, from one ecosystem's daily counts."""
+    days = days.sort_values("day", ignore_index=True)
+    cut = steady_runs(days["searches"].to_numpy(), days["failed"].to_numpy())
+    return pd.DataFrame([(days["ecosystem_id"][a], days["day"][a], days["day"][b], days["searches"][a:b + 1].sum(), days["failed"][a:b + 1].sum())
+                         for a, b in cut], columns=["ecosystem_id", "first_day", "last_day", "searches", "failed"])
+
+
+def search_failure_shifts(t: Tables) -> DataFrame:
+    """Spans of days between which an ecosystem's share of failed searches changed for good.
+
+    Runs over the whole search log without searches by deleted users.  An ecosystem
+    whose share only varies by chance has one span.  Spark reduces the log to one row
+    per ecosystem and day; only these counts reach the search for the cuts.
+    """
+    cells = (t["track_search_results"].join(ecosystems(t), "ecosystem_id", "left_semi")
+             .groupBy("ecosystem_id", F.to_date("created_at").alias("day"), "created_by")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("results_count") == 0).alias("z")))
+    days = (without_deleted_users(cells, t, "created_by").groupBy("ecosystem_id", "day")
+            .agg(F.sum("n").alias("searches"), F.sum("z").alias("failed")))
+    runs = days.groupBy("ecosystem_id").applyInPandas(
+        _failure_runs, "ecosystem_id bigint, first_day date, last_day date, searches bigint, failed bigint")
+    return runs.withColumn("failed_pct", pct("failed", "searches", 2)).orderBy("ecosystem_id", "first_day")

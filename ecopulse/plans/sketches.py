@@ -9,11 +9,13 @@ task and merged, so no task ever sees more than one summary per cell.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecopulse.functions.periods import DEFAULT_PERIOD, Period, in_period, ts_lit
+from ecopulse.functions.periods import DEFAULT_PERIOD, Period, date_lit, in_period, shift_months, ts_lit
 from ecopulse.functions.text import non_blank, search_term
 from ecopulse.operators.dimensions import cohort, memberships
 from ecopulse.sources.tables import Tables
@@ -75,3 +77,29 @@ def approx_first_action_quantiles(t: Tables, period: Period = DEFAULT_PERIOD, ac
             .orderBy("ecosystem"))
 
 
+def month_spans(first: Period, months: int) -> list[Period]:
+    """Every span of one or more whole months among ``months`` months, the earliest being ``first``."""
+    starts = [shift_months(first.start, i) for i in range(months + 1)]
+    return [Period(start, end - timedelta(days=1)) for i, start in enumerate(starts) for end in starts[i + 1:]]
+
+
+def active_users_any_period(daily_users: DataFrame, ecosystem: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Estimated distinct active users of each period, per ecosystem id and for all together (NULL).
+
+    Reads only the stored daily summaries (see ``curated.update_daily_users``) of the
+    days that a period covers.  A period or ecosystem without activity has 0.
+    """
+    if not periods:
+        raise ValueError("no periods given")
+    spans = F.array(*[F.struct(date_lit(p.start).alias("first_day"), date_lit(p.end).alias("last_day")) for p in periods])
+    stored = (daily_users.where(F.col("day").between(date_lit(min(p.start for p in periods)), date_lit(max(p.end for p in periods))))
+              .select("users", F.explode(F.array("ecosystem_id", F.lit(None))).alias("ecosystem_id"), "day")
+              .select(F.explode(F.filter(spans, lambda p: F.col("day").between(p["first_day"], p["last_day"]))).alias("p"), "ecosystem_id", "users"))
+    everyone = ecosystem.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("ecosystem_id"))
+    asked = (ecosystem.select(F.col("id").alias("ecosystem_id")).unionByName(everyone)
+             .select(F.explode(spans).alias("p"), "ecosystem_id", F.lit(None).cast("binary").alias("users")))
+    merged = stored.unionByName(asked).groupBy("p", "ecosystem_id").agg(
+        F.count("users").alias("days"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("estimate"))
+    return (merged.select("p.first_day", "p.last_day", "ecosystem_id",
+                          F.when(F.col("days") > 0, F.col("estimate")).otherwise(0).cast("bigint").alias("active_users_estimate"))
+            .orderBy("first_day", "last_day", "ecosystem_id"))

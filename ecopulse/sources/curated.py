@@ -129,3 +129,26 @@ def update_daily_activity(spark: SparkSession, raw_path: str, actions_path: str,
     rollup = daily_activity(read_parts(spark, actions_path, raw.schema, [stored[day] for day in touched]))
     _publish_days(rollup, rollup_path, touched)
     return read_table(spark, rollup_path, rollup.schema)
+
+
+def update_daily_users(actions: DataFrame, ecosystem: DataFrame, table_path: str, lg_k: int = 14) -> DataFrame:
+    """Fold ``actions`` into a table with one summary of the active users per ecosystem and day.
+
+    A summary is a HyperLogLog sketch of at most ``2 ** lg_k`` bytes (standard error
+    below 1% for 14) that can be merged with others, so any period can be answered
+    without the actions.  Late actions change only their own day, and actions that are
+    loaded again change nothing.  Returns the table.
+    """
+    spark = actions.sparkSession
+    known = ecosystem.select(F.col("id").alias("ecosystem_id"))
+    new = (actions.where(F.col("user_id").isNotNull()).join(known, "ecosystem_id", "left_semi")
+           .groupBy("ecosystem_id", F.to_date("created_at").alias("day")).agg(F.hll_sketch_agg("user_id", lg_k).alias("users"))
+           .select("ecosystem_id", "users", "day")).persist()
+    touched = _day_names(new)
+    if touched:
+        stored = current_parts(spark, table_path)
+        old = read_parts(spark, table_path, new.schema, [stored[day] for day in touched if day in stored])
+        merged = old.unionByName(new).groupBy("ecosystem_id", "day").agg(F.hll_union_agg("users").alias("users"))
+        _publish_days(merged.select(*new.columns), table_path, touched)
+    new.unpersist()
+    return read_table(spark, table_path, new.schema)
