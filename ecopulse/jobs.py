@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ecopulse.functions.periods import DEFAULT_AS_OF, Period
-from ecopulse.plans import (accounts, acquisition, activation, content, engagement, graph, health, journeys, models,
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, error_ranges, graph, health, journeys, models,
                            notifications, profiles, quality, report_run, retention, search, sketches, visitors)
 from ecopulse.session import checkpoint_root
 from ecopulse.sources import curated
@@ -278,6 +278,10 @@ def unmet_content_demand(spark: SparkSession, folder: str) -> DataFrame:
     return health.unmet_content_demand(_t(spark, folder))
 
 
+def rate_error_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return error_ranges.rate_error_ranges(_t(spark, folder))
+
+
 def duplicate_account_emails(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.duplicate_account_emails(_t(spark, folder))
 
