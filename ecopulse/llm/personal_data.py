@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
 ACCEPTED = 0.5
+BLOCK = 256  # matches placed together
 # Characters of an international bank account number, by country.
 ACCOUNT_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -95,28 +96,47 @@ def spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of a kind: array of (kind, start, end, score), in code points, end exclusive.
 
     Matches run from left to right without overlap.  Their places follow from
-    the lengths of the matches and of the pieces between them.
+    the lengths of the matches and of the pieces between them.  They are added up
+    in blocks: appending to one long array, or reading the words around each match
+    from the start of the text, would take time that grows with its square.
     """
     nothing = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
     gaps = F.transform(F.split(text, kind.pattern, -1), F.length)
     found = F.arrays_zip(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"), gaps.alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<match:string,start:int>>").alias("out"))
-    placed = F.aggregate(
-        F.filter(found, lambda x: x["match"].isNotNull()), start,
-        lambda done, x: F.struct(
-            (done["at"] + x["gap"] + F.length(x["match"])).alias("at"),
-            F.array_append(done["out"], F.struct(x["match"].alias("match"), (done["at"] + x["gap"]).alias("start"))).alias("out")),
-    )["out"]
-
-    def scored(x: Column) -> Column:
-        end = x["start"] + F.length(x["match"])
-        left = F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.concat(F.substring(text, left + 1, x["start"] - left), F.lit(" "), F.substring(text, end + 1, F.lit(CONTEXT_CHARS)))
+
+    def placed(matches: Column) -> Column:
+        """Length of a block and its matches with their places in it."""
+        start = F.struct(F.lit(0).alias("size"), F.array().cast("array<struct<match:string,start:int>>").alias("out"))
+        return F.aggregate(F.filter(matches, lambda x: x["match"].isNotNull()), start, lambda done, x: F.struct(
+            (done["size"] + x["gap"] + F.length(x["match"])).alias("size"),
+            F.array_append(done["out"], F.struct(x["match"].alias("match"), (done["size"] + x["gap"]).alias("start"))).alias("out")))
+
+    def scored(x: Column, block: Column) -> Column:
+        start, end = x["start"] + block["lead"], x["start"] + block["lead"] + F.length(x["match"])
+        left = F.greatest(start - CONTEXT_CHARS, F.lit(0))
+        near = F.concat(F.substring(block["text"], left + 1, start - left), F.lit(" "), F.substring(block["text"], end + 1, F.lit(CONTEXT_CHARS)))
         support = near.rlike(rf"(?i)(?<![a-z])(?:{kind.context})(?![a-z])")
-        return F.struct(F.lit(kind.name).alias("kind"), x["start"].alias("start"), end.alias("end"),
+        return F.struct(F.lit(kind.name).alias("kind"), (x["start"] + block["at"]).alias("start"),
+                        (x["start"] + block["at"] + F.length(x["match"])).alias("end"),
                         (F.lit(kind.score) + F.when(support, 1 - kind.score).otherwise(0) * 0.6).alias("score"))
 
-    valid = F.transform(F.filter(placed, lambda x: kind.valid(x["match"])), scored)
+    def confirmed(block: Column) -> Column:
+        lead = F.least(block["at"], F.lit(CONTEXT_CHARS))
+        around = F.struct(block["at"].alias("at"), lead.alias("lead"),
+                          F.substring(text, block["at"] - lead + 1, lead + block["size"] + CONTEXT_CHARS).alias("text"))
+        valid = F.filter(block["out"], lambda x: kind.valid(x["match"]))
+        # an array of one element is computed once, not for each match; so are all matches below
+        return F.flatten(F.transform(F.array(around), lambda near: F.transform(valid, lambda x: scored(x, near))))
+
+    def in_blocks(matches: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(matches) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: placed(F.slice(matches, i * BLOCK + 1, BLOCK)))
+
+    blocks = F.flatten(F.transform(F.array(found), in_blocks))
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<at:int,size:int,out:array<struct<match:string,start:int>>>>").alias("blocks"))
+    blocks = F.aggregate(blocks, start, lambda done, b: F.struct((done["end"] + b["size"]).alias("end"), F.array_append(
+        done["blocks"], F.struct(done["end"].alias("at"), b["size"].alias("size"), b["out"].alias("out"))).alias("blocks")))["blocks"]
+    valid = F.flatten(F.transform(blocks, confirmed))
     return F.when(text.rlike(kind.hint), F.filter(valid, lambda x: x["score"] >= ACCEPTED)).otherwise(nothing)
 
 
