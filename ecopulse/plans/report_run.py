@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecopulse.functions.periods import DEFAULT_PERIOD, Period
-from ecopulse.plans import (accounts, acquisition, activation, content, engagement, health, models, notifications,
+from ecopulse.plans import (accounts, acquisition, activation, content, engagement, error_ranges, health, models, notifications,
                             profiles, retention, search, sketches, visitors)
 from ecopulse.sources.tables import Tables
 
@@ -64,6 +64,7 @@ PERIOD_REPORTS: dict[str, Callable[[Tables, Period], DataFrame]] = {
     "ecosystem_health_flags": health.ecosystem_health_flags,
     "content_demand_gap": health.content_demand_gap,
     "unmet_content_demand": health.unmet_content_demand,
+    "rate_error_ranges": error_ranges.rate_error_ranges,
     "ecosystem_daily_kpis": profiles.ecosystem_daily_kpis,
     "approx_top_search_terms": sketches.approx_top_search_terms,
     "approx_first_action_quantiles": sketches.approx_first_action_quantiles,
