@@ -467,6 +467,14 @@ def co_bookmark_communities(spark: SparkSession, folder: str) -> DataFrame:
     return graph.co_bookmark_communities(_t(spark, folder))
 
 
+def bookmark_core_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.bookmark_core_groups(_t(spark, folder))
+
+
+def account_identity_map(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.account_identity_map(_t(spark, folder))
+
+
 def activation_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return models.activation_propensity(_t(spark, folder))
 

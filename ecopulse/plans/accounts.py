@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ecopulse.functions.metrics import exact_mean_scaled
 from ecopulse.functions.periods import DEFAULT_PERIOD, Period
-from ecopulse.functions.text import email_key
+from ecopulse.functions.text import email_key, non_blank, strip_spaces
+from ecopulse.operators.components import connected_groups
 from ecopulse.operators.dimensions import cohort, live_user_ids
 from ecopulse.operators.quantiles import discrete_percentiles
 from ecopulse.sources.tables import Tables
@@ -28,6 +29,31 @@ def duplicate_account_emails(t: Tables) -> DataFrame:
     return out.where(F.col("accounts") >= 2).orderBy(F.desc("accounts"), "email_key")
 
 
+def account_identity_map(t: Tables) -> DataFrame:
+    """Accounts that belong to one person: ``person_id`` is the person's smallest account id.
+
+    Accounts are linked if they share an email once case and outer spaces are
+    ignored, or signed in from one browser; a chain of links makes one person.
+    Deleted accounts count.  Every account is linked with the smallest id of its
+    email and of its browsers, so a shared address costs one link per account.
+    """
+    ids = t["users"].select(F.col("id").alias("user_id"))
+    emails = t["users"].where(non_blank("email")).select(F.lower(strip_spaces("email")).alias("shared"), F.col("id").alias("user_id"))
+    browsers = (t["page_views"].where(F.col("visitor_id").isNotNull() & F.col("user_id").isNotNull())
+                .select(F.col("visitor_id").alias("shared"), "user_id").distinct().join(ids, "user_id", "left_semi"))
+
+    def linked(users: DataFrame) -> DataFrame:
+        first = users.groupBy("shared").agg(F.min("user_id").alias("dst"), F.max("user_id").alias("_last")).where("dst < _last")
+        return users.join(first, "shared").select(F.col("user_id").alias("src"), "dst")
+
+    groups = connected_groups(linked(emails).unionByName(linked(browsers)))
+    people = groups.groupBy("group").agg(F.min("node").alias("person_id"), F.count(F.lit(1)).alias("accounts"))
+    found = groups.join(people, "group").select(F.col("node").alias("user_id"), "person_id", "accounts")
+    return (ids.join(found, "user_id", "left")
+            .select("user_id", F.coalesce("person_id", "user_id").alias("person_id"),
+                    F.coalesce("accounts", F.lit(1).cast("bigint")).alias("accounts")).orderBy("user_id"))
+
+
 def account_deletions_monthly(t: Tables) -> DataFrame:
     """Accounts deleted per month: verified share, how many ever acted and median lifetime in days."""
     deleted = (t["users"].where(F.col("deleted_at").isNotNull())

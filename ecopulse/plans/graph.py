@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecopulse.operators.components import connected_groups, core_numbers
 from ecopulse.operators.graph import label_propagation, pagerank, symmetric_edges
 from ecopulse.plans.content import resource_bookmarks
 from ecopulse.sources.tables import Tables
@@ -48,3 +49,30 @@ def co_bookmark_communities(t: Tables) -> DataFrame:
         F.count_if(F.col("node").startswith("r:")).alias("community_resources"))
     return users.join(sizes, "community_id").select("user_id", "community_id", "community_users",
                                                      "community_resources").orderBy("user_id")
+
+
+def bookmark_core_groups(t: Tables) -> DataFrame:
+    """Tightly linked groups of resources that the same circle of users bookmarks.
+
+    The k-core is what is left of the bookmark graph once every user and resource
+    with fewer than k links to the rest has gone.  One row per bookmarked resource:
+    the largest k whose core still holds it, and the group it is joined to there,
+    named by its smallest resource id, with the group's resources and users.
+
+    The groups of all cores are found together.  A link takes part once for every
+    core that holds it.
+    """
+    edges = symmetric_edges(bookmark_pairs(t), "user_id", "resource_id")
+    cores = core_numbers(edges)
+    links = (edges.where(F.col("src").startswith("r:"))
+             .join(cores.select(F.col("node").alias("src"), F.col("core").alias("_a")), "src")
+             .join(cores.select(F.col("node").alias("dst"), F.col("core").alias("_b")), "dst")
+             .select("src", "dst", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least("_a", "_b"))).alias("k")))
+    member = connected_groups(links.select(F.struct("k", "src").alias("src"), F.struct("k", F.col("dst").alias("src")).alias("dst")))
+    member = member.select(F.col("node.k").alias("k"), F.col("node.src").alias("node"), "group").withColumn(
+        "resource_id", F.when(F.col("node").startswith("r:"), F.substring("node", 3, 40).cast("bigint")))
+    sizes = member.groupBy("group").agg(F.min("resource_id").alias("group_id"), F.count("resource_id").alias("group_resources"),
+                                        F.count_if(F.col("resource_id").isNull()).alias("group_users"))
+    own = member.join(cores.withColumnRenamed("core", "k"), ["node", "k"]).where(F.col("resource_id").isNotNull())
+    return (own.join(sizes, "group").select("resource_id", F.col("k").alias("core"), "group_id", "group_resources", "group_users")
+            .orderBy(F.desc("core"), "group_id", "resource_id"))
