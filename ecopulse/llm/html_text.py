@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,12 @@ FRAME_NAMES = re.compile(r"(?<![a-z])(ads?|advert\w*|aside|banner|breadcrumbs?|c
                          r"social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])")
 CONTENT_NAMES = re.compile(r"(?<![a-z])(article|body-text|content|entry|main|post|story|text)(?![a-z])")
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+OTHER_MARKUP = r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
+TAG_NAME = r"<(/?)([a-zA-Z][^\s/>]*+)"
+TOKEN = re.compile(rf"{OTHER_MARKUP}|{TAG_NAME}((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.S)
+# A quote that never closes would hide the rest of the page, so from there on tags end at the next ">".
+TOKEN_UNQUOTED = re.compile(rf"{OTHER_MARKUP}|{TAG_NAME}([^>]*+)>|[^<]+|<", re.S)
+TAG_BEGINS = re.compile(r"</?[a-zA-Z]")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -76,8 +82,17 @@ class Page:
             if text:
                 self.runs.append((open_[-1], text))
 
+        token, last_tag, held = TOKEN, source.rfind(">"), Counter()
         while at < end:
-            m = TOKEN.match(source, at)
+            if at > last_tag:  # no tag can follow, so none is looked for
+                text = "" if hidden else html.unescape(source[at:].partition("<!--")[0])
+                pieces.append(text)
+                self.linked[open_[-1]] += len(text) * link
+                break
+            m = token.match(source, at)
+            if m[0] == "<" and token is TOKEN and TAG_BEGINS.match(source, at):
+                token = TOKEN_UNQUOTED
+                continue
             at, tag = m.end(), (m[2] or "").lower()
             if not tag:
                 if m[0][0] != "<" or m[0] == "<":
@@ -105,16 +120,20 @@ class Page:
                 elif not m[3].endswith("/"):
                     hidden += 1
             elif m[1]:
-                if any(self.tag[i] == tag for i in open_):
+                if held[tag]:
                     close_run()
-                    while self.tag[open_.pop()] != tag:
-                        pass
+                    while True:
+                        ended = self.tag[open_.pop()]
+                        held[ended] -= 1
+                        if ended == tag:
+                            break
             else:
                 if tag in ("body", "article", "main"):
                     hidden = 0  # an unclosed head ends here
                 close_run()
                 link = 0
-                self._end_implied(open_, tag)
+                self._end_implied(open_, held, tag)
+                held[tag] += 1
                 self.tag.append(tag)
                 self.parent.append(open_[-1])
                 self.linked.append(0)
@@ -122,10 +141,13 @@ class Page:
                 open_.append(len(self.tag) - 1)
         close_run()
 
-    def _end_implied(self, open_: list[int], tag: str) -> None:
+    def _end_implied(self, open_: list[int], held: Counter, tag: str) -> None:
         ends = ENDS.get(tag, frozenset()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
+        if not any(held[t] for t in ends):
+            return
         for depth in range(len(open_) - 1, 0, -1):
             if self.tag[open_[depth]] in ends:
+                held.subtract(self.tag[i] for i in open_[depth:])
                 del open_[depth:]
                 return
             if self.tag[open_[depth]] in CONTAINERS and self.tag[open_[depth]] not in ends:
