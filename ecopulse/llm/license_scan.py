@@ -4,27 +4,29 @@ Two searches run side by side.  Short phrases are located word by word.  Whole
 notices are found by an exact set-similarity join: a block of text matches a
 notice when it contains at least ``CONTAINMENT`` of the notice's distinct words.
 Words are ordered by their frequency in the corpus.  A block that meets the
-threshold must hold one of a notice's rarest words (its prefix), so only blocks
-with such a word are compared in full.
+threshold must hold one of a notice's rarest words (its prefix), with enough
+words left in the block from there on, so only such blocks are compared in full.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Words are runs of letters, digits and non-ASCII characters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Standard wording of common licence notices.
+# Standard wording of common licence notices, and the whole text of some licences.
 NOTICES = (
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -36,10 +38,10 @@ NOTICES = (
             "following conditions are met"),
     ("gnu-copyleft", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                      "Public License as published by the Free Software Foundation"),
+    *((path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))),
 )
 CONTAINMENT = 0.9
-# Blocks overlap by half, so every run of up to BLOCK_WORDS / 2 words lies whole in one of them.
-BLOCK_WORDS = 128
+LEAST_BLOCK = 128
 
 
 def _words(text: Column) -> Column:
@@ -47,7 +49,7 @@ def _words(text: Column) -> Column:
 
 
 def notice_words(text: str) -> list[str]:
-    return sorted(set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())))
+    return sorted(set(re.findall(WORD, text.lower())))
 
 
 def needed(size: int, containment: float) -> int:
@@ -61,30 +63,55 @@ def word_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return {r["word"]: r["count"] for r in every.where(F.col("word").isin(words)).groupBy("word").count().collect()}
 
 
+def block_words(notice: str) -> int:
+    """Length of the blocks a notice is looked for in; two lengths of the notice at least.
+
+    Blocks overlap by half, so every run of words as long as the notice lies whole in one.
+    """
+    return max(LEAST_BLOCK, 2 << (len(re.findall(WORD, notice)) - 1).bit_length())
+
+
 def notice_matches(text: Column, frequencies: dict[str, int], notices=NOTICES, containment: float = CONTAINMENT) -> Column:
     """Array of (label, score) of the notices that some block of ``text`` contains, score being the share of words held."""
-    rare_first = [(label, sorted(notice_words(notice), key=lambda w: (frequencies.get(w, 0), w))) for label, notice in notices]
-    prefixes = [words[: len(words) - needed(len(words), containment) + 1] for _, words in rare_first]
-    every_prefix = F.array(*[F.lit(w) for w in sorted({w for p in prefixes for w in p})])
+    lengths = sorted({block_words(notice) for _, notice in notices})
     words = _words(text)
-    half = BLOCK_WORDS // 2
-
-    def best(blocks: Column, words: list[str], prefix: list[str]) -> Column:
-        least, notice = needed(len(words), containment), F.array(*[F.lit(w) for w in words])
-        # length filter first, then the prefix, then the count of common words
-        return F.array_max(F.transform(blocks, lambda block: F.when(
-            (F.size(block) >= least) & F.arrays_overlap(block, F.array(*[F.lit(w) for w in prefix])),
-            F.size(F.array_intersect(notice, block)) / len(words)).otherwise(0.0)))
-
-    def scored(blocks: Column) -> Column:
-        return F.array(*[F.struct(F.lit(label).alias("label"), best(blocks, words, prefix).alias("score"))
-                         for (label, words), prefix in zip(rare_first, prefixes, strict=True)])
-
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / half).cast("int")),
-                         lambda i: F.slice(words, i * half + 1, F.lit(BLOCK_WORDS)))
-    held = F.filter(blocks, lambda b: F.arrays_overlap(b, every_prefix))
+    return F.concat(*[_matches_in_blocks(words, frequencies, [n for n in notices if block_words(n[1]) == length], length, containment)
+                      for length in lengths])
+
+
+def _matches_in_blocks(words: Column, frequencies: dict[str, int], notices: list[tuple[str, str]], length: int, containment: float) -> Column:
+    def rare_first(some: set[str]) -> list[str]:
+        return sorted(some, key=lambda w: (frequencies.get(w, 0), w))
+
+    def strings(some: list[str]) -> Column:
+        return F.array(*[F.lit(w) for w in some])
+
+    rows, prefixes = [], set()
+    for label, notice in notices:
+        own = rare_first(set(notice_words(notice)))
+        least = needed(len(own), containment)
+        prefixes.update(own[: len(own) - least + 1])
+        rows.append(F.struct(F.lit(label).alias("label"), strings(own).alias("words"), strings(own[: len(own) - least + 1]).alias("prefix"),
+                             F.lit(least).alias("least")))
+    every_word = strings(rare_first({w for _, notice in notices for w in notice_words(notice)}))
+    every_prefix = strings(rare_first(prefixes))
+
+    def share(notice: Column, block: Column) -> Column:
+        # A block that holds enough of the notice has, from their first common word on, as many words left as are
+        # needed.  That word stands in the notice's prefix and as early in the block.
+        early = F.slice(block, F.lit(1), F.greatest(F.size(block) - notice["least"] + 1, F.lit(0)))
+        return F.when(F.arrays_overlap(early, notice["prefix"]),
+                      F.size(F.array_intersect(notice["words"], block)) / F.size(notice["words"])).otherwise(0.0)
+
+    half = length // 2
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / half).cast("int")), lambda i: F.slice(words, i * half + 1, F.lit(length)))
+    # Of each block only the notices' words are kept, the rarest first.
+    known = F.transform(F.filter(blocks, lambda b: F.arrays_overlap(b, every_prefix)), lambda b: F.array_intersect(every_word, b))
+    # The array of one holds the blocks while all notices are compared with them.
+    scored = F.flatten(F.transform(F.array(known), lambda held: F.transform(F.array(*rows), lambda notice: F.struct(
+        notice["label"].alias("label"), F.array_max(F.transform(held, lambda block: share(notice, block))).alias("score")))))
     none = F.array().cast("array<struct<label:string,score:double>>")
-    return F.when(F.arrays_overlap(words, every_prefix), F.filter(scored(held), lambda x: x["score"] >= containment - 1e-9)).otherwise(none)
+    return F.when(F.arrays_overlap(words, every_prefix), F.filter(scored, lambda x: x["score"] >= containment - 1e-9)).otherwise(none)
 
 
 def _spaces(text: Column) -> Column:
