@@ -432,21 +432,20 @@ def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_failed_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the raw search file into a new alert table and returns it."""
+    """Streams the raw search file into new alerts, closed at the end of the log, and returns them."""
     run = _run_folder(spark, "stream_failed_search_alerts")
     stream = stream_actions.extract_stream(spark, folder, "track_search_results")
     _await(stream_events.start_failed_search_alerts(stream, f"{run}/alerts", f"{run}/checkpoint"))
-    return _read_or_empty(spark, f"{run}/alerts",
-                          "query string, hour_start timestamp_ntz, failures bigint, searchers bigint")
+    stream_events.close_failed_search_alerts(spark, f"{run}/alerts", now=Period(DEFAULT_AS_OF, DEFAULT_AS_OF).hi)
+    return stream_events.failed_search_alerts(spark, f"{run}/alerts")
 
 
 def stream_notification_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the raw delivery file into a new hourly count table and returns it."""
+    """Streams the raw delivery file into new hourly counts and returns them."""
     run = _run_folder(spark, "stream_notification_delivery_counts")
     stream = stream_actions.extract_stream(spark, folder, "notification_user")
     _await(stream_events.start_notification_delivery_counts(stream, f"{run}/counts", f"{run}/checkpoint"))
-    return _read_or_empty(spark, f"{run}/counts",
-                          "template string, hour_start timestamp_ntz, deliveries bigint, recipients bigint")
+    return stream_events.notification_delivery_counts(spark, f"{run}/counts")
 
 
 def stream_unopened_notifications(spark: SparkSession, folder: str) -> DataFrame:

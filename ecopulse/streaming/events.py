@@ -1,114 +1,108 @@
-"""Streams over searches and notification deliveries: failure alerts and hourly delivery counts."""
+"""Hourly counts over streams of searches and notification deliveries.
+
+Every batch appends its own counts per key, hour and person, and nothing is written
+twice.  Counts add up, so rows may arrive in any order and however late, and a batch
+that runs again after a stop replaces what it wrote.  A busy hour is spread over its
+people instead of being held as one growing set.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ecopulse.functions.periods import date_lit, ts_lit
 from ecopulse.functions.text import non_blank, search_term
-from ecopulse.streaming.sinks import upsert_partitions
+from ecopulse.sources.versions import listed
+from ecopulse.streaming.sinks import write_batch_partition
 
+COUNTS = "key string, hour_start timestamp_ntz, person bigint, events bigint, day date, _batch bigint"
+ALERTS = "query string, hour_start timestamp_ntz, failures bigint, searchers bigint, _batch bigint"
+PROGRESS = "ended timestamp_ntz"
 
-def _hourly_cells(stream: DataFrame, ts: str, keys: list[str], who: str, lateness: str) -> DataFrame:
-    """Running row counts per key, clock hour and ``who`` (the searcher or recipient).
 
-    Keeping state per ``(key, hour, who)`` rather than one set of ``who`` per
-    ``(key, hour)`` spreads the state of a busy hour (a notification sent to
-    every user) over all state partitions instead of one ever-growing set.
-    """
-    timed = stream.withColumn("_event_time", F.col(ts).cast("timestamp")).withWatermark("_event_time", lateness)
-    return (timed.groupBy(*keys, F.window("_event_time", "1 hour").alias("_w"), F.col(who).alias("_who"))
-            .agg(F.count(F.lit(1)).alias("_rows")))
+def _store_counts(events: DataFrame, path: str, batch_id: int) -> None:
+    """Append the number of ``events`` (key, at, person) per key, clock hour and person."""
+    hours = events.withColumn("hour_start", F.date_trunc("hour", "at").cast("timestamp_ntz"))
+    counts = hours.groupBy("key", "hour_start", "person").agg(F.count(F.lit(1)).alias("events"))
+    write_batch_partition(counts.withColumn("day", F.to_date("hour_start")), f"{path}/counts", batch_id, ["day"])
 
 
-def _hourly_totals(batch: DataFrame, keys: list[str], cells_path: str,
-                   job: str) -> tuple[DataFrame, DataFrame] | None:
-    """Upsert a batch of ``(key, hour, who)`` counts into the cell table; return the touched hours' totals.
+def _totals(counts: DataFrame) -> DataFrame:
+    """Events and distinct known persons per key and hour."""
+    return (counts.groupBy("key", "hour_start", "person").agg(F.sum("events").alias("events"))
+            .groupBy("key", "hour_start").agg(F.sum("events").alias("events"), F.count("person").alias("persons")))
 
-    Totals (``_rows`` summed, ``_who`` = distinct non-NULL who) are recomputed
-    from the stored cells of the touched ``(key, hour)`` pairs only, so a
-    replayed batch gives the same totals.  Returns the totals and the cached
-    touched pairs (to unpersist once the totals are written), or None for a
-    batch without rows.
-    """
-    spark = batch.sparkSession
-    cells = (batch.select(*keys, _hour_start("_w.start").alias("hour_start"), "_who", "_rows")
-             .withColumn("day", F.to_date("hour_start"))).persist()
-    touched = (cells.select(*[F.col(k).alias(f"_t_{k}") for k in [*keys, "hour_start"]], F.col("day").alias("_t_day"))
-               .distinct().persist())
-    if touched.isEmpty():
-        # A batch that only advanced the watermark: nothing to write.
-        touched.unpersist()
-        cells.unpersist()
-        return None
-    upsert_partitions(cells, cells_path, [*keys, "hour_start", "_who"], "day", f"{job}_cells")
-    cells.unpersist()
-    stored = spark.read.schema(cells.schema).parquet(cells_path).select(*cells.columns)
-    match = [stored[k].eqNullSafe(touched[f"_t_{k}"]) for k in [*keys, "hour_start"]]
-    current = stored.join(touched, [stored["day"] == touched["_t_day"], *match], "left_semi")
-    totals = current.groupBy(*keys, "hour_start", "day").agg(F.sum("_rows").cast("bigint").alias("_rows"),
-                                                             F.count("_who").alias("_who"))
-    return totals, touched
-
-
-def _start(df: DataFrame, merge, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+
+def _start(stream: DataFrame, store, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _hour_start(col: str) -> Column:
-    return F.col(col).cast("timestamp_ntz")
+def _publish_alerts(spark: SparkSession, path: str, step: int, now: datetime | None, threshold: int) -> None:
+    """Append the alerts of the hours that ended by ``now`` since the step before, and of ended hours with new rows.
 
-
-def start_failed_search_alerts(stream: DataFrame, alerts_path: str, checkpoint: str, threshold: int = 20,
-                               lateness: str = "21 days", available_now: bool = True) -> StreamingQuery:
-    """Alert for each normalised term failing at least ``threshold`` times in one clock hour.
-
-    Counts per (term, hour, searcher) are kept in the state store until the
-    watermark passes the hour and upserted into ``<alerts_path>_cells``;
-    each micro-batch recomputes the totals of the (term, hour) pairs it
-    touched from those cells and upserts the ones at or over the threshold
-    into the alert table, partitioned by day.
+    Batch n is step 2n, so that a finished log can be closed in the step after it.
     """
-    failed = (stream.where((F.col("results_count") == 0) & non_blank("query"))
-              .withColumn("q", search_term("query")))
-    cells = _hourly_cells(failed, "created_at", ["q"], "created_by", lateness)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        found = _hourly_totals(batch, ["q"], f"{alerts_path}_cells", "search_alerts")
-        if found is None:
-            return
-        totals, touched = found
-        alerts = (totals.where(F.col("_rows") >= threshold)
-                  .select(F.col("q").alias("query"), "hour_start", F.col("_rows").alias("failures"),
-                          F.col("_who").alias("searchers"), "day"))
-        upsert_partitions(alerts, alerts_path, ["query", "hour_start"], "day", "search_alerts")
-        touched.unpersist()
-
-    return _start(cells, merge, checkpoint, available_now)
-
-
-def start_notification_delivery_counts(stream: DataFrame, counts_path: str, checkpoint: str,
-                                       lateness: str = "21 days", available_now: bool = True) -> StreamingQuery:
-    """Hourly deliveries and distinct recipients per template, upserted in place by day.
-
-    Counts per (template, hour, recipient) live in the state store and in
-    ``<counts_path>_cells``; each micro-batch recomputes the totals of the
-    hours it touched from those cells.
+    before = [s for s in (int(p.rsplit("=", 1)[1]) for p in listed(spark, f"{path}/progress/_batch=*")) if s < step]
+    last = spark.read.schema(PROGRESS).parquet(f"{path}/progress/_batch={max(before)}").first().ended if before else datetime.min
+    ended = max(last, now.replace(minute=0, second=0, microsecond=0)) if now else last
+    if listed(spark, f"{path}/counts/day=*"):
+        counts = spark.read.schema(COUNTS).parquet(f"{path}/counts").where(F.col("_batch") <= step // 2)
+        is_new = F.col("_batch") == step / 2
+        due = (counts.where((F.col("hour_start") < ts_lit(ended)) & (is_new | (F.col("day") >= date_lit(last.date())) & (F.col("hour_start") >= ts_lit(last))))
+               .select("key", "hour_start", "day").distinct())
+        alerts = _totals(counts.join(due, ["key", "hour_start", "day"], "left_semi")).where(F.col("events") >= threshold)
+        write_batch_partition(alerts.select(F.col("key").alias("query"), "hour_start", F.col("events").alias("failures"),
+                                            F.col("persons").alias("searchers")), f"{path}/alerts", step, [])
+    write_batch_partition(spark.createDataFrame([(ended,)], PROGRESS).coalesce(1), f"{path}/progress", step, [])
+
+
+def start_failed_search_alerts(stream: DataFrame, path: str, checkpoint: str, threshold: int = 20, available_now: bool = True) -> StreamingQuery:
+    """Alert for each normalised term failing at least ``threshold`` times in one clock hour, once that hour has passed.
+
+    Hours pass by the time that the searches have reached.  Late failures add a
+    newer version of their hour's alert.
     """
-    sent = stream.where(F.col("sent_at").isNotNull())
-    cells = _hourly_cells(sent, "sent_at", ["template"], "user_id", lateness)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        found = _hourly_totals(batch, ["template"], f"{counts_path}_cells", "delivery_counts")
-        if found is None:
-            return
-        totals, touched = found
-        rows = totals.select("template", "hour_start", F.col("_rows").alias("deliveries"),
-                             F.col("_who").alias("recipients"), "day")
-        upsert_partitions(rows, counts_path, ["template", "hour_start"], "day", "delivery_counts")
-        touched.unpersist()
-
-    return _start(cells, merge, checkpoint, available_now)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        failed = batch.where((F.col("results_count") == 0) & non_blank("query"))
+        _store_counts(failed.select(search_term("query").alias("key"), F.col("created_at").alias("at"), F.col("created_by").alias("person")), path, batch_id)
+        _publish_alerts(batch.sparkSession, path, 2 * batch_id, batch.agg(F.max("created_at")).first()[0], threshold)
+
+    return _start(stream, store, checkpoint, available_now)
+
+
+def close_failed_search_alerts(spark: SparkSession, path: str, now: datetime, threshold: int = 20) -> None:
+    """Publish the hours up to ``now``, for a log that has ended and brings no later search to show that they have passed."""
+    steps = listed(spark, f"{path}/progress/_batch=*")
+    if steps:
+        _publish_alerts(spark, path, max(int(p.rsplit("=", 1)[1]) for p in steps) | 1, now, threshold)
+
+
+def failed_search_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of every alert published so far."""
+    if not listed(spark, f"{path}/alerts/_batch=*"):
+        return spark.createDataFrame([], ALERTS).drop("_batch")
+    newest = (spark.read.schema(ALERTS).parquet(f"{path}/alerts").groupBy("query", "hour_start")
+              .agg(F.max_by(F.struct("failures", "searchers"), "_batch").alias("_a")))
+    return newest.select("query", "hour_start", "_a.failures", "_a.searchers")
+
+
+def start_notification_delivery_counts(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count sent notifications per template, hour and recipient as they arrive."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sent = batch.where(F.col("sent_at").isNotNull())
+        _store_counts(sent.select(F.col("template").alias("key"), F.col("sent_at").alias("at"), F.col("user_id").alias("person")), path, batch_id)
+
+    return _start(stream, store, checkpoint, available_now)
+
+
+def notification_delivery_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly deliveries and distinct recipients per template, as far as deliveries have arrived."""
+    stored = listed(spark, f"{path}/counts/day=*")
+    counts = spark.read.schema(COUNTS).parquet(f"{path}/counts") if stored else spark.createDataFrame([], COUNTS)
+    return _totals(counts).select(F.col("key").alias("template"), "hour_start", F.col("events").alias("deliveries"), F.col("persons").alias("recipients"))

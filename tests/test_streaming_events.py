@@ -13,6 +13,7 @@ from ecopulse.sources.tables import schema_of
 from ecopulse.streaming import events
 from tests.compare import assert_same
 from tests.conftest import data_root
+from tests.tables import ts
 
 
 def _landing(spark, folder: str, table: str, parts: int) -> str:
@@ -48,16 +49,33 @@ def test_delivery_counts_survive_restart(spark):
     folder = os.path.join(data_root(), "sf0.01")
     out = _run_in_two_stops(spark, _landing(spark, folder, "notification_user", 4), "notification_user",
                             events.start_notification_delivery_counts)
-    got = spark.read.parquet(out).select("template", F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
-                                         "deliveries", "recipients")
-    assert_same(got, folder, check_query("stream_notification_delivery_counts"))
+    assert_same(events.notification_delivery_counts(spark, out), folder, check_query("stream_notification_delivery_counts"))
 
 
 def test_search_alerts_survive_restart(spark):
     folder = os.path.join(data_root(), "sf0.1")
     out = _run_in_two_stops(spark, _landing(spark, folder, "track_search_results", 3), "track_search_results",
                             events.start_failed_search_alerts)
-    got = spark.read.parquet(out).select("query", F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
-                                         "failures", "searchers")
+    events.close_failed_search_alerts(spark, out, ts("2026-03-10"))
+    got = events.failed_search_alerts(spark, out)
     assert got.count() > 0
     assert_same(got, folder, check_query("stream_failed_search_alerts"))
+
+
+def test_alerts_wait_for_their_hour_and_late_failures_correct_them(spark, tmp_path):
+    # Made-up searches for one term that never finds anything.
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+
+    def arrive(times: list[str], results: int = 0) -> list[tuple]:
+        rows = [(1, i % 3 or None, " Solar ", results, ts(f"2026-01-05 {at}")) for i, at in enumerate(times)]
+        spark.createDataFrame(rows, schema_of("track_search_results")).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema_of("track_search_results")).parquet(source)
+        events.start_failed_search_alerts(stream, out, str(tmp_path / "checkpoint"), threshold=4).awaitTermination()
+        return sorted((r.query, r.hour_start.hour, r.failures, r.searchers) for r in events.failed_search_alerts(spark, out).collect())
+
+    assert arrive(["10:00", "10:10", "10:20", "10:59:59"]) == []
+    assert arrive(["11:00"], results=3) == [("solar", 10, 4, 2)]
+    assert arrive(["10:30", "09:00", "11:10", "11:11", "11:12", "11:13"]) == [("solar", 10, 5, 2)]
+    events.close_failed_search_alerts(spark, out, ts("2026-01-06"), threshold=4)
+    assert {(r.hour_start.hour, r.failures) for r in events.failed_search_alerts(spark, out).collect()} == {(10, 5), (11, 4)}
+    assert arrive(["11:20", "12:00"]) == [("solar", 10, 5, 2), ("solar", 11, 5, 2)]
