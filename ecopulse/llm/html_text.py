@@ -11,6 +11,7 @@ trained on pages whose markup names the article, and then serve pages that don't
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -189,6 +190,16 @@ class Page:
         return (inside & ~framed, framed) if inside.any() else None
 
 
+NEVER = -math.inf
+
+
+def log_sum(a: float, b: float) -> float:
+    """Logarithm of the sum of two numbers that are given by their logarithms."""
+    if a < b:
+        a, b = b, a
+    return a if b == NEVER else a + math.log1p(math.exp(b - a))
+
+
 class ContentModel:
     """Evidence weights of an element and the odds of its state given its parent's."""
 
@@ -198,37 +209,50 @@ class ContentModel:
         self.follows = np.array([[0.9, 0.1], [0.05, 0.95]]) if follows is None else follows
 
     def marginals(self, page: Page) -> np.ndarray:
-        """Probability that each element is content, by one pass up and one pass down the tree."""
-        evidence = np.exp(np.clip(page.features() @ self.weights, -30, 30))
-        plain, within = (odds.tolist() for odds in page.frame_odds())
-        up = [(1 / (1 + e), e / (1 + e), w) for e, w in zip(evidence.tolist(), within, strict=True)]
-        (stay, enter), (leave, keep) = self.follows.tolist()
-        message = [(1.0, 1.0, 1.0)] * len(up)
+        """Probability that each element is content, by one pass up and one pass down the tree.
+
+        All chances are logarithms, as the product over thousands of children is too small for a number.
+        """
+        evidence = np.clip(page.features() @ self.weights, -30, 30)
+        plain, within = page.frame_odds()
+        with np.errstate(divide="ignore"):
+            frees, begins, within = np.log(plain).tolist(), np.log1p(-plain).tolist(), np.log(within)
+            (stay, enter), (leave, keep) = np.log(self.follows).tolist()
+        either = np.logaddexp(0, evidence)
+        up = np.column_stack([-either, evidence - either, within]).tolist()
+        part = [t in PARTS for t in page.tag]
+        message = [(0.0, 0.0, 0.0)] * len(up)
         for i in range(len(up) - 1, 0, -1):  # children come after their parents
             no, yes, frame = up[i]
-            free, framed = plain[i], (1 - plain[i]) * frame
-            as_content = no + yes if page.tag[i] in PARTS else leave * no + keep * yes
-            as_other = no + yes if page.tag[i] in PARTS else stay * no + enter * yes
-            to = (free * as_other + framed, free * as_content + framed, frame)
-            message[i] = to = tuple(x / max(to) for x in to)
-            p = page.parent[i]
-            joint = [x * y for x, y in zip(up[p], to, strict=True)]
-            total = sum(joint)
-            up[p] = tuple(x / total for x in joint)
+            if part[i]:
+                as_other = as_content = log_sum(no, yes)
+            else:
+                as_other, as_content = log_sum(stay + no, enter + yes), log_sum(leave + no, keep + yes)
+            if begins[i] != NEVER:
+                framed = begins[i] + frame
+                as_other, as_content = log_sum(frees[i] + as_other, framed), log_sum(frees[i] + as_content, framed)
+            message[i] = (as_other, as_content, frame)
+            parent = up[page.parent[i]]
+            parent[0] += as_other
+            parent[1] += as_content
+            parent[2] += frame
         no, yes, _ = up[0]
-        belief = [(no / (no + yes), yes / (no + yes), 0.0)] + [(0.0, 0.0, 0.0)] * (len(up) - 1)
+        total = log_sum(no, yes)
+        belief = [(no - total, yes - total, NEVER)] + [(NEVER, NEVER, NEVER)] * (len(up) - 1)
         for i in range(1, len(up)):
             # what is known of the parent without what this element told it
-            other, content, frame = (x / m if m else 0.0 for x, m in zip(belief[page.parent[i]], message[i], strict=True))
-            free, (no, yes, within_frame) = plain[i], up[i]
-            if page.tag[i] in PARTS:
-                own = (other * stay * no, other * enter * yes + content * (no + yes))
+            other, content, frame = (x - m if m != NEVER else NEVER for x, m in zip(belief[page.parent[i]], message[i], strict=True))
+            no, yes, within_frame = up[i]
+            if part[i]:
+                no, yes = other + stay + no, log_sum(other + enter + yes, content + log_sum(no, yes))
             else:
-                own = (no * (other * stay + content * leave), yes * (other * enter + content * keep))
-            joint = (free * own[0], free * own[1], within_frame * ((1 - free) * (other + content) + frame))
-            total = sum(joint)
-            belief[i] = tuple(x / total for x in joint)
-        return np.array([b[1] for b in belief])
+                no, yes = no + log_sum(other + stay, content + leave), yes + log_sum(other + enter, content + keep)
+            if begins[i] != NEVER:
+                frame = log_sum(begins[i] + log_sum(other, content), frame)
+            no, yes, frame = frees[i] + no, frees[i] + yes, within_frame + frame
+            total = log_sum(log_sum(no, yes), frame)
+            belief[i] = (no - total, yes - total, frame - total)
+        return np.exp([b[1] for b in belief])
 
     def text(self, source: str | None) -> str:
         """Main text: blocks in page order, joined by an empty line; empty for null, empty and all-frame pages."""

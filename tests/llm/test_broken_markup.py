@@ -27,3 +27,10 @@ def test_text_after_the_last_tag_stays():
     assert [text for _, text in Page("<p>one</p>two &amp; 1 < 2 <b").runs] == ["one", "two & 1 < 2 <b"]
     assert [text for _, text in Page("<p>one</p>two <!-- three").runs] == ["one", "two"]
     assert [text for _, text in Page("plain").runs] == ["plain"]
+
+
+@pytest.mark.parametrize("page", ["<body>{}</body>", "<body><article>{}</article></body>", "<body><div>{}</div><main><p>The end of it.</p></main></body>"])
+def test_pages_of_thousands_of_elements_keep_their_text(page):
+    pieces = "<p>A sentence of this long story, which goes on for a while. It has another one.</p><div>*</div>" * 5000
+    text = ContentModel().text(page.format(pieces))
+    assert text.count("A sentence of this long story, which goes on for a while. It has another one.") == 5000
