@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from ecopulse import Tables
-from ecopulse.plans import models
+from ecopulse.plans import engagement, models
 from ecopulse.sources.tables import TABLE_SCHEMAS
 
 
@@ -35,3 +35,14 @@ def test_activation_scores_read_the_actions_once(log):
     tables, read, actions = log
     assert models.activation_propensity(tables).count() == 14
     assert read.value == len(actions)
+
+
+def test_rolling_users_read_the_actions_once(log):
+    tables, read, actions = log
+    rows = engagement.rolling_active_users(tables).collect()
+    assert read.value == len(actions)
+    assert len(rows) == 62
+    for r in rows:
+        def active(days, r=r):
+            return len({a[1] for a in actions if a[2] == r.ecosystem_id and r.day - timedelta(days=days) < a[4].date() <= r.day})
+        assert (r.dau, r.wau, r.mau) == (active(1), active(7), active(28))
