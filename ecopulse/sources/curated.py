@@ -56,7 +56,8 @@ def _merge_actions(new: DataFrame, table_path: str, touched: list[str]) -> None:
     """
     stored = current_parts(new.sparkSession, table_path)
     old = read_parts(new.sparkSession, table_path, new.schema, [stored[day] for day in touched if day in stored])
-    _publish_days(old.unionByName(new).dropDuplicates(["id"]), table_path, touched)
+    # dealt by id first: copies are rare, so looking for them in each piece of the input only takes memory
+    _publish_days(old.unionByName(new).repartition("id").dropDuplicates(["id"]), table_path, touched)
 
 
 def curate_user_actions(spark: SparkSession, raw_path: str, table_path: str) -> DataFrame:
@@ -105,11 +106,20 @@ def merge_users_dimension(spark: SparkSession, snapshot: DataFrame, dim_path: st
     return read_table(spark, dim_path, snap.schema)
 
 
+#: Actions that one task rolls up, so that its memory stays the same however long the log is.
+ACTIONS_A_TASK = 1_000_000
+
+
 def daily_activity(actions: DataFrame) -> DataFrame:
-    """Per ``(user, ecosystem, day)``: distinct actions and action types, first and last time."""
-    a = actions.where(F.col("user_id").isNotNull())
-    return a.groupBy("user_id", "ecosystem_id", F.to_date("created_at").alias("day")).agg(
-        F.count_distinct("id").alias("actions"),
+    """Per ``(user, ecosystem, day)``: number of actions and of action types, first and last time.
+
+    ``actions`` holds each action once, as the curated action table does.
+    """
+    a = (actions.where(F.col("user_id").isNotNull())
+         .select("id", "user_id", "ecosystem_id", "action", "created_at", F.to_date("created_at").alias("day")))
+    keys = ["user_id", "ecosystem_id", "day"]
+    return a.repartition(a.count() // ACTIONS_A_TASK + 1, *keys).groupBy(*keys).agg(
+        F.count("id").alias("actions"),
         F.count_distinct("action").alias("action_types"),
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"))

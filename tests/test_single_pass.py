@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from ecopulse import Tables
 from ecopulse.plans import engagement, models
+from ecopulse.sources import curated
 from ecopulse.sources.tables import TABLE_SCHEMAS
 
 
@@ -46,3 +47,18 @@ def test_rolling_users_read_the_actions_once(log):
         def active(days, r=r):
             return len({a[1] for a in actions if a[2] == r.ecosystem_id and r.day - timedelta(days=days) < a[4].date() <= r.day})
         assert (r.dau, r.wau, r.mau) == (active(1), active(7), active(28))
+
+
+def test_daily_activity_is_dealt_into_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(curated, "ACTIONS_A_TASK", 10)
+    at = datetime(2026, 1, 1, 12)
+    rows = [(i, i % 5, None if i % 2 else 1, None if i == 0 else "open" if i % 3 else "edit", at + timedelta(minutes=i)) for i in range(35)]
+    out = curated.daily_activity(spark.createDataFrame([*rows, (99, None, 1, "open", at)], TABLE_SCHEMAS["user_actions"]))
+    assert "Expand" not in out._jdf.queryExecution().executedPlan().toString()
+    assert out.rdd.getNumPartitions() == 4
+    want = set()
+    for user in range(5):
+        for ecosystem in (None, 1):
+            own = [r for r in rows if r[1] == user and r[2] == ecosystem]
+            want.add((user, ecosystem, date(2026, 1, 1), len(own), len({r[3] for r in own} - {None}), own[0][4], own[-1][4]))
+    assert {tuple(r) for r in out.collect()} == want
