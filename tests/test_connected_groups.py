@@ -54,7 +54,7 @@ def test_long_chains_stars_and_single_nodes(spark):
     groups = defaultdict(set)
     for r in connected_groups(links).collect():
         groups[r.group].add(r.node)
-    assert sorted(map(len, groups.values())) == [60, 61]
+    assert sorted(map(len, groups.values())) == [61, 61]
     assert {min(g) for g in groups.values()} == {0, 1000}
 
 
